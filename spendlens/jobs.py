@@ -53,3 +53,191 @@ def sector_segments(spark: SparkSession, root: str, month: int = REPORT_MONTH,
                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """High-spender and channel labels per customer and hyper-category for one month."""
     return _pipe(spark, root, settings).segments([month])
+
+
+def _range(start: int, end: int) -> DayRange:
+    return DayRange.of(start, end)
+
+
+def market_transactions(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every card fact of the range with demographics, interests, retailer and brand."""
+    return _pipe(spark, root, settings).market(_range(start, end))
+
+
+def market_interests(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct store-customer-day visits with interests and segment labels."""
+    return _pipe(spark, root, settings).market_interests(_range(start, end))
+
+
+def daily_activity(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per day, tenant and recent customer: frequent or less frequent over the trailing six months."""
+    return _pipe(spark, root, settings).daily_activity(_range(start, end))
+
+
+def activity_snapshot(spark: SparkSession, root: str, start: int = RUN_START,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Current activity label per tenant and customer, plus prospective customers of loyalty tenants."""
+    from spendlens.functions.periods import shift_day_key
+    from spendlens.plans.activity import loyalty_tenant_sectors, prospects, tenant_activity
+    p = _pipe(spark, root, settings)
+    t = p.tables
+    active = tenant_activity(p.market(first_day=shift_day_key(start, -settings.activity_lookback_months)),
+                             p.tenant_store_rows(domestic=False))
+    since = shift_day_key(start, -settings.prospect_lookback_months)
+    interests = p.market_interests(first_day=since).select("customer_id", "shopping_interests").distinct()
+    visited = p.tenant_visits(first_day=since).select("merchant_user_id", "customer_id").distinct()
+    sectors = loyalty_tenant_sectors(t.merchant_stores, t.mcc_categories, settings)
+    return active.unionByName(prospects(sectors, interests, visited))
+
+
+def contactable_customers(spark: SparkSession, root: str, month: int = REPORT_MONTH, start: int = RUN_START,
+                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Campaign list of reachable loyalty members with activity and segment labels."""
+    from pyspark.sql import functions as F
+    from spendlens.plans.activity import contactable_customers as contactable
+    from spendlens.plans.market import store_hyper_categories
+    p = _pipe(spark, root, settings)
+    t = p.tables
+    hcs = (store_hyper_categories(p.tenant_store_rows(domestic=False), t.mcc_categories)
+           .select(F.col("store_hyper_category").alias("hyper_category")).where("hyper_category is not null")
+           .distinct())
+    snapshot = activity_snapshot(spark, root, start, settings)
+    return contactable(snapshot, p.segments([month]), p.profiles([month]), hcs, settings)
+
+
+def retailer_ranking(spark: SparkSession, root: str, year: int = RUN_END // 10000 - 1,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Yearly domestic turnover and rank of each retailer within its MCC."""
+    return _pipe(spark, root, settings).ranking(year)
+
+
+def tenant_transactions(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Domestic facts at tenants' stores with demographics, activity, rewards and running promotions."""
+    return _pipe(spark, root, settings).tenant_transactions(_range(start, end))
+
+
+def tenant_interests(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct tenant visits with promotion, interest and segment labels."""
+    return _pipe(spark, root, settings).tenant_interests(_range(start, end))
+
+
+def tenant_statistics(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The tenant dashboard's 'analytics' rows in the statistics layout."""
+    from spendlens.plans.tenants import tenant_statistics as stats
+    p = _pipe(spark, root, settings)
+    rng = _range(start, end)
+    return stats(p.tenant_transactions(rng), p.tenant_interests(rng))
+
+
+def market_position(spark: SparkSession, root: str, year: int = RUN_END // 10000 - 1,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each tenant's band (top ten, last, other) within its MCC ranking."""
+    from spendlens.plans.competition import market_position as position
+    return position(_pipe(spark, root, settings).position_matches(year))
+
+
+def competitor_selection(spark: SparkSession, root: str, year: int = RUN_END // 10000 - 1,
+                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Competitor retailers per tenant with the list size."""
+    return _pipe(spark, root, settings).competitor_selection(year)
+
+
+def competitor_stores(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stores of each tenant's competitors with domestic sales in the range."""
+    rng = _range(start, end)
+    return _pipe(spark, root, settings).competitor_stores(rng, rng.end // 10000 - 1)
+
+
+def competition_statistics(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The competitor benchmark's 'competition' rows in the statistics layout."""
+    from spendlens.plans.competition import competition_statistics as stats
+    p = _pipe(spark, root, settings)
+    rng = _range(start, end)
+    return stats(p.market(rng), p.market_interests(rng), p.competitor_stores(rng, rng.end // 10000 - 1), settings)
+
+
+def promotion_matches(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each domestic tenant purchase with every running promotion of the tenant targeting the buyer."""
+    return _pipe(spark, root, settings).matches(_range(start, end))
+
+
+def promotion_converters(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Customers who bought from a tenant while targeted by one of its running promotions."""
+    from spendlens.plans.promotions import promotion_converters as converters
+    return converters(_pipe(spark, root, settings).matches(_range(start, end)))
+
+
+def promotion_audience(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct targeted customers of each promotion."""
+    from spendlens.plans.promotions import promotion_audience as audience
+    t = _pipe(spark, root, settings).tables
+    return audience(t.promotions, t.promotion_customers)
+
+
+def promotion_reach(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Tenant, customer and promotion of every promotion target row."""
+    from spendlens.plans.promotions import promotion_reach as reach
+    t = _pipe(spark, root, settings).tables
+    return reach(t.promotions, t.promotion_customers)
+
+
+def promotion_conversion_rate(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                              settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Targeted customers, converted customers and the conversion rate per promotion."""
+    from spendlens.plans.promotions import promotion_conversion_rate as rate
+    return rate(promotion_audience(spark, root, settings), promotion_converters(spark, root, start, end, settings))
+
+
+def promotion_uplift(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Targeted customers' spend during each promotion against the same number of days before it."""
+    from pyspark.sql import functions as F
+    from spendlens.plans.promotions import promotion_uplift as uplift
+    p = _pipe(spark, root, settings)
+    stores = p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct()
+    facts = p.tables.card_txns.where(F.col("country") == F.lit(settings.domestic_country))
+    facts = facts.join(p.small(stores), facts["merchant_id"] == stores["merchantid"])
+    return uplift(p.tables.promotions, p.tables.promotion_customers, facts)
+
+
+def promotion_overlap(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Pairs of a tenant's concurrent promotions with the customers they both target."""
+    from spendlens.plans.promotions import promotion_overlap as overlap
+    t = _pipe(spark, root, settings).tables
+    return overlap(t.promotions, t.promotion_customers)
+
+
+def loyalty_rollup(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily loyalty points and amounts per tenant store, customer and card type."""
+    return _pipe(spark, root, settings).loyalty(_range(start, end))
+
+
+def category_hierarchy(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Three-level MCC tree as id, display name and parent rows."""
+    from spendlens.plans.lookups import category_hierarchy as hierarchy
+    return hierarchy(_pipe(spark, root, settings).tables.mcc_categories)
+
+
+def filter_catalog(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Dashboard filter values (locations, stores, promotions, interests) stamped with ``as_of``."""
+    import datetime as dt
+    from spendlens.plans.lookups import filter_catalog as catalog
+    t = _pipe(spark, root, settings).tables
+    as_of = as_of or dt.datetime(2024, 7, 1)
+    return catalog(t.postal_codes, t.portal_stores, t.promotions, t.mcc_categories, as_of, settings)
+
+
+def loyalty_store_flags(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Loyalty-programme stores with a flag for those still in the programme."""
+    from spendlens.plans.lookups import loyalty_store_flags as flags
+    return flags(_pipe(spark, root, settings).tables.loyalty_merchants)

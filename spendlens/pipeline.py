@@ -98,3 +98,136 @@ class Pipeline:
 
     def months_of(self, rng: DayRange) -> list[int]:
         return months_between_keys(rng.first_month, rng.last_month)
+
+    # Facts -------------------------------------------------------------------
+
+    def facts(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
+        """card_txns rows of a closed range, or from ``first_day`` on."""
+        f = self.tables.card_txns
+        if rng is not None:
+            return f.where(rng.contains(F.col("par_dt")))
+        return f.where(F.col("par_dt") >= F.lit(first_day))
+
+    def months_present(self, first_day: int) -> list[int]:
+        """Month keys with facts from ``first_day`` on (a calendar-bounded list, at most a few hundred)."""
+        rows = (self.facts(first_day=first_day)
+                .select(F.floor(F.col("par_dt") / 100).cast("int").alias("m")).distinct().collect())
+        return sorted(r["m"] for r in rows)
+
+    def facts_months(self, rng: DayRange | None, first_day: int | None) -> tuple[DataFrame, list[int]]:
+        if rng is not None:
+            return self.facts(rng), self.months_of(rng)
+        return self.facts(first_day=first_day), self.months_present(first_day)
+
+    def interest_lists(self, months: list[int]) -> DataFrame:
+        return (self.interests(months).groupBy("par_ym", "customer_id")
+                .agg(F.array_join(F.array_sort(F.collect_list("shopping_interests")), ",").alias("interest_list")))
+
+    # Market layer --------------------------------------------------------------
+
+    def market(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
+        from spendlens.plans.market import customer_side, market_transactions
+        key = ("market", rng, first_day)
+
+        def build():
+            facts, months = self.facts_months(rng, first_day)
+            if not months:
+                months = [rng.first_month] if rng is not None else [first_day // 100]
+            customers = customer_side(self.geography, self.interest_lists(months))
+            return market_transactions(facts, customers, self.small(self.store_retailers()), self.settings)
+        return self._once(key, build)
+
+    def market_interests(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
+        from spendlens.plans.market import market_interests, store_hyper_categories
+        key = ("market_interests", rng, first_day)
+
+        def build():
+            facts, months = self.facts_months(rng, first_day)
+            months = months or [first_day // 100]
+            hcs = self.small(store_hyper_categories(self.tables.merchant_stores, self.tables.mcc_categories))
+            return market_interests(facts, self.interests(months), hcs, self.segments(months),
+                                    self.small(self.store_retailers()), self.settings)
+        return self._once(key, build)
+
+    def daily_activity(self, rng: DayRange) -> DataFrame:
+        from spendlens.plans.activity import daily_activity
+        return self._once(("daily_activity", rng), lambda: daily_activity(
+            self.tables.card_txns, self.small(self.tenant_stores()), rng, self.settings))
+
+    # Tenant layer --------------------------------------------------------------
+
+    def tenant_domestic_stores(self) -> DataFrame:
+        """Distinct (merchantid, merchant_user_id, merchant_mcc) of domestic tenant stores."""
+        return (self.tenant_store_rows(domestic=True)
+                .select("merchantid", "merchant_user_id", "merchant_mcc").distinct())
+
+    def targets(self) -> DataFrame:
+        from spendlens.plans.tenants import promotion_targets
+        t = self.tables
+        return promotion_targets(t.promotions, t.promotion_customers)
+
+    def tenant_facts(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
+        from spendlens.plans.tenants import domestic_tenant_facts
+        return domestic_tenant_facts(self.tables.card_txns, self.small(self.tenant_domestic_stores()), rng,
+                                     self.settings, first_day)
+
+    def matches(self, rng: DayRange) -> DataFrame:
+        from spendlens.plans.tenants import promotion_matches
+        return self._once(("matches", rng), lambda: promotion_matches(self.tenant_facts(rng), self.targets()))
+
+    def loyalty(self, rng: DayRange | None) -> DataFrame:
+        from spendlens.plans.tenants import loyalty_rollup
+        ids = self.tenant_store_rows(domestic=False).select("merchantid").distinct()
+        return loyalty_rollup(self.tables.loyalty_txns, self.small(ids), rng, self.settings)
+
+    def tenant_transactions(self, rng: DayRange) -> DataFrame:
+        from spendlens.plans.tenants import tenant_customer_side, tenant_transactions, with_promotions
+
+        def build():
+            customers = tenant_customer_side(self.geography, self.interest_lists(self.months_of(rng)),
+                                             self.settings)
+            promo = with_promotions(self.tenant_facts(rng), self.targets())
+            return tenant_transactions(promo, customers, self.daily_activity(rng), self.loyalty(rng),
+                                       self.settings)
+        return self._once(("tenant_transactions", rng), build)
+
+    def tenant_visits(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
+        from spendlens.plans.market import store_hyper_categories
+        stores = self.tenant_store_rows(domestic=True)
+        hcs = store_hyper_categories(stores, self.tables.mcc_categories, "merchant_mcc")
+        tf = self.tenant_facts(rng, first_day).select("merchant_id", "customer_id", "par_dt", "merchant_user_id")
+        return (tf.distinct().join(self.small(hcs), tf["merchant_id"] == hcs["merchantid"], "left")
+                .drop("merchantid"))
+
+    def tenant_interests(self, rng: DayRange) -> DataFrame:
+        from spendlens.plans.tenants import tenant_interests
+        months = self.months_of(rng)
+        return self._once(("tenant_interests", rng), lambda: tenant_interests(
+            self.tenant_visits(rng), self.targets(), self.interests(months), self.segments(months),
+            self.settings))
+
+    # Competition -----------------------------------------------------------------
+
+    def ranking(self, year: int) -> DataFrame:
+        from spendlens.plans.competition import domestic_store_retailers, retailer_ranking
+        t = self.tables
+        return self._once(("ranking", year), lambda: retailer_ranking(
+            t.card_txns, domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories,
+                                                  self.settings), year, self.settings))
+
+    def position_matches(self, year: int) -> DataFrame:
+        from spendlens.plans.competition import market_position_matches
+        t = self.tables
+        return self._once(("position", year), lambda: market_position_matches(
+            self.ranking(year), t.merchant_stores, t.retailer_info, self.settings))
+
+    def competitor_selection(self, year: int) -> DataFrame:
+        from spendlens.plans.competition import competitor_selection
+        return self._once(("selection", year), lambda: competitor_selection(
+            self.position_matches(year), self.ranking(year), self.tables.merchant_competitors, self.settings))
+
+    def competitor_stores(self, rng: DayRange, year: int) -> DataFrame:
+        from spendlens.plans.competition import competitor_stores
+        t = self.tables
+        return self._once(("comp_stores", rng, year), lambda: competitor_stores(
+            self.competitor_selection(year), t.merchant_stores, t.retailer_info, t.card_txns, rng, self.settings))
