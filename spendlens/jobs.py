@@ -241,3 +241,209 @@ def loyalty_store_flags(spark: SparkSession, root: str, settings: Settings = DEF
     """Loyalty-programme stores with a flag for those still in the programme."""
     from spendlens.plans.lookups import loyalty_store_flags as flags
     return flags(_pipe(spark, root, settings).tables.loyalty_merchants)
+
+
+def _tenant_stores(p: Pipeline) -> DataFrame:
+    return p.small(p.tenant_stores())
+
+
+def _months(first: int, last: int) -> DayRange:
+    from spendlens.functions.periods import month_first_day, month_last_day
+    return DayRange(month_first_day(first), month_last_day(last))
+
+
+def share_of_wallet(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each tenant's share of its customers' monthly card spend."""
+    from spendlens.plans.reports import share_of_wallet as sow
+    p = _pipe(spark, root, settings)
+    return sow(p.facts(_months(month, month)), _tenant_stores(p))
+
+
+def retailer_market_share(spark: SparkSession, root: str, first_month: int = 202401, last_month: int = REPORT_MONTH,
+                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly domestic turnover share of each retailer within each MCC."""
+    from spendlens.plans.competition import domestic_store_retailers
+    from spendlens.plans.reports import retailer_market_share as share
+    p = _pipe(spark, root, settings)
+    t = p.tables
+    stores = p.small(domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories, settings))
+    return share(p.facts(_months(first_month, last_month)), stores)
+
+
+def _own_and_competitor_facts(p: Pipeline, rng: DayRange):
+    from pyspark.sql import functions as F
+    dom = p.facts(rng).where(F.col("country") == F.lit(p.settings.domestic_country))
+    stores = _tenant_stores(p)
+    own = dom.join(stores, dom["merchant_id"] == stores["merchantid"])
+    cs = p.small(p.competitor_stores(rng, rng.end // 10000 - 1))
+    comp = dom.join(cs, dom["merchant_id"] == cs["comp_merchant_id"])
+    with_comp = p.competitor_selection(rng.end // 10000 - 1).select("merchant_user_id").distinct()
+    return own, comp, with_comp
+
+
+def tenant_vs_competitors(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily domestic sales of each tenant next to its competitor stores' sales."""
+    from spendlens.plans.reports import tenant_vs_competitors as vs
+    own, comp, with_comp = _own_and_competitor_facts(_pipe(spark, root, settings), _range(start, end))
+    return vs(own, comp, with_comp)
+
+
+def customer_overlap(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant: own customers also buying at its competitors' stores."""
+    from spendlens.plans.reports import customer_overlap as overlap
+    own, comp, with_comp = _own_and_competitor_facts(_pipe(spark, root, settings), _range(start, end))
+    return overlap(own, comp, with_comp)
+
+
+def location_spend_rollup(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly spend by home region, regional unit and municipality with subtotals."""
+    from spendlens.plans.reports import location_spend_rollup as rollup
+    return rollup(_pipe(spark, root, settings).market(_months(month, month)))
+
+
+def channel_mix_by_sector(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly online versus in-store transactions and spend per hyper-category (all months)."""
+    from spendlens.plans.reports import channel_mix_by_sector as mix
+    from spendlens.plans.volumes import sector_volumes as volumes
+    t = _pipe(spark, root, settings).tables
+    return mix(volumes(t.card_txns, t.merchant_stores, t.mcc_categories, None, settings))
+
+
+def late_days(spark: SparkSession, root: str, watermark=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Past days that received rows since the last run started, for recomputation."""
+    import datetime as dt
+    from spendlens.plans.reports import late_days as late
+    return late(_pipe(spark, root, settings).tables.card_txns, watermark or dt.datetime(2024, 6, 1))
+
+
+def cross_border_spend(spark: SparkSession, root: str, first_month: int = 202401, last_month: int = REPORT_MONTH,
+                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly domestic, foreign and unknown-country spend per customer."""
+    from spendlens.plans.reports import cross_border_spend as cbs
+    return cbs(_pipe(spark, root, settings).facts(_months(first_month, last_month)), settings)
+
+
+def new_customers_per_tenant(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant and month: buyers, first-time buyers and returning buyers (whole history)."""
+    from spendlens.plans.reports import new_customers_per_tenant as new
+    p = _pipe(spark, root, settings)
+    return new(p.tables.card_txns, _tenant_stores(p))
+
+
+def interest_audience_size(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Audience per shopping interest and home region, for planning promotions."""
+    from spendlens.plans.reports import interest_audience_size as audience
+    return audience(_pipe(spark, root, settings).profiles([month]), settings)
+
+
+def tenant_demographics(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant: customers, transactions and spend by age band and gender for one month."""
+    from spendlens.plans.reports import tenant_demographics as demo
+    p = _pipe(spark, root, settings)
+    return demo(p.tenant_facts(_months(month, month)), p.tables.cardholders)
+
+
+def payment_mix(spark: SparkSession, root: str, first_month: int = 202401, last_month: int = REPORT_MONTH,
+                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant and month: transactions and spend by payment type and channel."""
+    from spendlens.plans.reports import payment_mix as mix
+    p = _pipe(spark, root, settings)
+    return mix(p.facts(_months(first_month, last_month)), _tenant_stores(p))
+
+
+def loyalty_redemption_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant and month: loyalty points collected and redeemed and the redemption ratio."""
+    from spendlens.plans.reports import loyalty_redemption_rate as rate
+    p = _pipe(spark, root, settings)
+    return rate(p.tables.loyalty_txns, _tenant_stores(p))
+
+
+def store_daily_sales(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily transactions, spend, buyers and online transactions per store (all days)."""
+    from spendlens.plans.reports import store_daily_sales as sales
+    return sales(_pipe(spark, root, settings).tables.card_txns)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per day: card fact rows delivered more than once."""
+    from spendlens.plans.reports import duplicate_deliveries as dups
+    return dups(_pipe(spark, root, settings).tables.card_txns)
+
+
+def reference_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per day: facts referencing unknown customers, stores or MCCs."""
+    from spendlens.plans.reports import reference_gaps as gaps
+    t = _pipe(spark, root, settings).tables
+    return gaps(t.card_txns, t.cardholders, t.merchant_stores, t.mcc_categories)
+
+
+def tenant_daily_kpis(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Headline daily figures per tenant, including buyers targeted by a running promotion."""
+    from pyspark.sql import functions as F
+    from spendlens.plans.reports import tenant_daily_kpis as kpis
+    p = _pipe(spark, root, settings)
+    rng = _range(start, end)
+    stores = p.small(p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct())
+    dom = p.facts(rng).where(F.col("country") == F.lit(settings.domestic_country))
+    facts = dom.join(stores, dom["merchant_id"] == stores["merchantid"])
+    return kpis(facts, p.matches(rng))
+
+
+def activity_mix(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant and day: frequent and less frequent recent customers."""
+    from spendlens.plans.reports import activity_mix as mix
+    return mix(_pipe(spark, root, settings).daily_activity(_range(start, end)))
+
+
+def segment_mix(spark: SparkSession, root: str, first_month: int = 202401, last_month: int = REPORT_MONTH,
+                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per month and hyper-category: high spenders, digital and in-store consumers."""
+    from spendlens.functions.periods import months_between_keys
+    from spendlens.plans.reports import segment_mix as mix
+    return mix(_pipe(spark, root, settings).segments(months_between_keys(first_month, last_month)))
+
+
+def tenant_interest_mix(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tenant and interest: domestic customers holding it and their share."""
+    from spendlens.plans.reports import tenant_interest_mix as mix
+    return mix(_pipe(spark, root, settings).tenant_interests(_range(start, end)))
+
+
+def approx_store_reach(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate distinct buyers per store and month."""
+    from spendlens.plans.approx import approx_store_reach as reach
+    return reach(_pipe(spark, root, settings).tables.card_txns)
+
+
+def approx_tenant_reach(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate distinct domestic customers per tenant and month."""
+    from spendlens.plans.approx import approx_tenant_reach as reach
+    return reach(_pipe(spark, root, settings).tenant_facts(first_day=0))
+
+
+def approx_high_spenders(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """High-spender labels from an approximate 80th percentile of customer spend."""
+    from spendlens.plans.approx import approx_high_spenders as high
+    from spendlens.plans.profiles import lookback_spend, month_list_frame
+    p = _pipe(spark, root, settings)
+    vols = p.lookback_volumes([month], settings.spend_lookback_months)
+    return high(lookback_spend(vols, month_list_frame(spark, [month]), settings),
+                settings.high_spender_percent_rank)
+
+
+def approx_spend_quantiles(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Median and 90th percentile of monthly customer spend per hyper-category (all months)."""
+    from spendlens.plans.approx import approx_spend_quantiles as quantiles
+    from spendlens.plans.volumes import sector_volumes as volumes
+    t = _pipe(spark, root, settings).tables
+    return quantiles(volumes(t.card_txns, t.merchant_stores, t.mcc_categories, None, settings))

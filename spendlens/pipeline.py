@@ -157,9 +157,11 @@ class Pipeline:
     # Tenant layer --------------------------------------------------------------
 
     def tenant_domestic_stores(self) -> DataFrame:
-        """Distinct (merchantid, merchant_user_id, merchant_mcc) of domestic tenant stores."""
-        return (self.tenant_store_rows(domestic=True)
-                .select("merchantid", "merchant_user_id", "merchant_mcc").distinct())
+        """(merchantid, merchant_user_id, merchant_mcc) of domestic tenant store rows, as listed.
+
+        A fact matches each listed store row, so a store listed twice counts twice.
+        """
+        return self.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id", "merchant_mcc")
 
     def targets(self) -> DataFrame:
         from spendlens.plans.tenants import promotion_targets

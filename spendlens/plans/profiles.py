@@ -111,6 +111,18 @@ def cardholder_interests(geography: DataFrame, interests: DataFrame) -> DataFram
     return interests.join(known, "customer_id", "left_semi")
 
 
+def lookback_spend(volumes: DataFrame, report_months: DataFrame, settings: Settings = DEFAULT_SETTINGS
+                   ) -> DataFrame:
+    """(par_ym, customer_id, hyper_category, spend): spend over m-12..m in each non-NULL hyper-category."""
+    spend_pairs = F.broadcast(month_lookback_pairs(report_months, settings.spend_lookback_months))
+    return (volumes.where(F.col("hyper_category").isNotNull())
+            .groupBy(F.col("par_ym").alias("src_ym"), "customer_id", "hyper_category")
+            .agg(F.sum("monthly_amount").alias("src_amount"))
+            .join(spend_pairs, "src_ym")
+            .groupBy("par_ym", "customer_id", "hyper_category")
+            .agg(F.sum("src_amount").alias("spend")))
+
+
 def sector_segments(volumes: DataFrame, report_months: DataFrame,
                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """High-spender and dominant-channel labels per month, customer and hyper-category.
@@ -122,13 +134,7 @@ def sector_segments(volumes: DataFrame, report_months: DataFrame,
     66.66.  Only rows with at least one label are returned.
     """
     categorised = volumes.where(F.col("hyper_category").isNotNull())
-
-    spend_pairs = F.broadcast(month_lookback_pairs(report_months, settings.spend_lookback_months))
-    spend = (categorised.groupBy(F.col("par_ym").alias("src_ym"), "customer_id", "hyper_category")
-             .agg(F.sum("monthly_amount").alias("src_amount"))
-             .join(spend_pairs, "src_ym")
-             .groupBy("par_ym", "customer_id", "hyper_category")
-             .agg(F.sum("src_amount").alias("spend")))
+    spend = lookback_spend(volumes, report_months, settings)
     ranked = percent_rank_by_value(spend, ["par_ym", "hyper_category"], "spend", "p")
     spenders = (ranked.where(F.col("p") >= F.lit(settings.high_spender_percent_rank))
                 .select("par_ym", "customer_id", "hyper_category",

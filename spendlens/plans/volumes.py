@@ -26,16 +26,17 @@ def store_categories(stores: DataFrame, categories: DataFrame) -> DataFrame:
             .distinct())
 
 
-def sector_volumes(txns: DataFrame, stores: DataFrame, categories: DataFrame, rng: DayRange,
+def sector_volumes(txns: DataFrame, stores: DataFrame, categories: DataFrame, rng: DayRange | None,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Spend and transactions per customer, month, category, hyper-category, domestic flag and channel.
 
     Every fact row of the day range counts (repeats included).  ``total_wallet``
     is the customer's whole spend of the month, over all of its rows.  Callers
     widen the range to whole months for the monthly table; a partial range
-    gives month-to-date figures.
+    gives month-to-date figures; ``None`` covers every day of the table.
     """
-    facts = (txns.where(rng.contains(F.col("par_dt")))
+    facts = txns if rng is None else txns.where(rng.contains(F.col("par_dt")))
+    facts = (facts
              .select("merchant_id", "customer_id", "amount", "number_of_transactions",
                      "ecommerce_ind", "country", "par_dt"))
     cats = broadcast_checked(store_categories(stores, categories), settings.broadcast_row_limit)
