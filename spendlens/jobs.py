@@ -203,9 +203,9 @@ def promotion_uplift(spark: SparkSession, root: str, settings: Settings = DEFAUL
     from pyspark.sql import functions as F
     from spendlens.plans.promotions import promotion_uplift as uplift
     p = _pipe(spark, root, settings)
-    stores = p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct()
+    stores = p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id")
     facts = p.tables.card_txns.where(F.col("country") == F.lit(settings.domestic_country))
-    facts = facts.join(p.small(stores), facts["merchant_id"] == stores["merchantid"])
+    facts = facts.join(p.small(stores, "domestic_tenant_store_rows"), facts["merchant_id"] == stores["merchantid"])
     return uplift(p.tables.promotions, p.tables.promotion_customers, facts)
 
 
@@ -244,7 +244,7 @@ def loyalty_store_flags(spark: SparkSession, root: str, settings: Settings = DEF
 
 
 def _tenant_stores(p: Pipeline) -> DataFrame:
-    return p.small(p.tenant_stores())
+    return p.small(p.tenant_stores(), "tenant_stores")
 
 
 def _months(first: int, last: int) -> DayRange:
@@ -267,7 +267,8 @@ def retailer_market_share(spark: SparkSession, root: str, first_month: int = 202
     from spendlens.plans.reports import retailer_market_share as share
     p = _pipe(spark, root, settings)
     t = p.tables
-    stores = p.small(domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories, settings))
+    stores = p.small(domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories, settings),
+                     "domestic_store_retailers")
     return share(p.facts(_months(first_month, last_month)), stores)
 
 
@@ -276,7 +277,7 @@ def _own_and_competitor_facts(p: Pipeline, rng: DayRange):
     dom = p.facts(rng).where(F.col("country") == F.lit(p.settings.domestic_country))
     stores = _tenant_stores(p)
     own = dom.join(stores, dom["merchant_id"] == stores["merchantid"])
-    cs = p.small(p.competitor_stores(rng, rng.end // 10000 - 1))
+    cs = p.small(p.competitor_stores(rng, rng.end // 10000 - 1), f"competitor_stores_{rng.start}_{rng.end}")
     comp = dom.join(cs, dom["merchant_id"] == cs["comp_merchant_id"])
     with_comp = p.competitor_selection(rng.end // 10000 - 1).select("merchant_user_id").distinct()
     return own, comp, with_comp
@@ -390,7 +391,8 @@ def tenant_daily_kpis(spark: SparkSession, root: str, start: int = RUN_START, en
     from spendlens.plans.reports import tenant_daily_kpis as kpis
     p = _pipe(spark, root, settings)
     rng = _range(start, end)
-    stores = p.small(p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct())
+    stores = p.small(p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct(),
+                     "domestic_tenant_store_ids")
     dom = p.facts(rng).where(F.col("country") == F.lit(settings.domestic_country))
     facts = dom.join(stores, dom["merchant_id"] == stores["merchantid"])
     return kpis(facts, p.matches(rng))
@@ -447,3 +449,35 @@ def approx_spend_quantiles(spark: SparkSession, root: str, settings: Settings =
     from spendlens.plans.volumes import sector_volumes as volumes
     t = _pipe(spark, root, settings).tables
     return quantiles(volumes(t.card_txns, t.merchant_stores, t.mcc_categories, None, settings))
+
+
+# Document and conversation tables ---------------------------------------------
+
+ASSISTANT_SYSTEM = "You are a helpful assistant."
+
+
+def attach_context(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every document with the shared context built from the reference files."""
+    from spendlens.corpus.documents import attach_context as attach, benchmark_references, documents_from_table
+    t = _pipe(spark, root, settings).tables
+    return attach(documents_from_table(t.documents), benchmark_references(t.benchmark))
+
+
+def render_prompts(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """System and user messages of the design-note prompt for every document."""
+    from spendlens.corpus.generation import render_prompts as render
+    from spendlens.corpus.notes import DESIGN_SYSTEM, DESIGN_USER
+    return render(attach_context(spark, root, settings), DESIGN_SYSTEM, DESIGN_USER, ["directory", "filename"])
+
+
+def bundle_documents(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per folder: file count and all its documents as one text bundle."""
+    from spendlens.corpus.documents import bundle_documents as bundle, documents_from_table
+    return bundle(documents_from_table(_pipe(spark, root, settings).tables.documents))
+
+
+def conversation_history(spark: SparkSession, root: str, system: str | None = ASSISTANT_SYSTEM,
+                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Ordered message list per conversation, system message first."""
+    from spendlens.corpus.conversations import conversation_history as history
+    return history(_pipe(spark, root, settings).tables.conversations, system)

@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def broadcast_checked(df: DataFrame, max_rows: int, cache_key: tuple | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The check runs a bounded count (it stops reading after ``max_rows + 1``
     rows), so it is cheap for the small lookups it is meant for.  Larger
     inputs are returned unchanged and Spark plans a shuffle join; adaptive
     execution may still switch to a broadcast at run time from the real size.
+    With ``cache_key`` (for example the table folder and the lookup's name)
+    the outcome is remembered for the life of the process, so repeated jobs
+    over the same tables check each lookup once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if cache_key is not None and cache_key in _SIZE_CHECKS:
+        small = _SIZE_CHECKS[cache_key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if cache_key is not None:
+            _SIZE_CHECKS[cache_key] = small
+    return F.broadcast(df) if small else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

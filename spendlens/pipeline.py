@@ -38,8 +38,10 @@ class Pipeline:
 
     # Dimensions -----------------------------------------------------------
 
-    def small(self, df: DataFrame) -> DataFrame:
-        return broadcast_checked(df, self.settings.broadcast_row_limit)
+    def small(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Broadcast a lookup when its size check passes; ``name`` memoizes the check per table folder."""
+        key = (self.root, name, self.settings.broadcast_row_limit) if name else None
+        return broadcast_checked(df, self.settings.broadcast_row_limit, key)
 
     @cached_property
     def geography(self) -> DataFrame:
@@ -134,7 +136,7 @@ class Pipeline:
             if not months:
                 months = [rng.first_month] if rng is not None else [first_day // 100]
             customers = customer_side(self.geography, self.interest_lists(months))
-            return market_transactions(facts, customers, self.small(self.store_retailers()), self.settings)
+            return market_transactions(facts, customers, self.small(self.store_retailers(), "store_retailers"), self.settings)
         return self._once(key, build)
 
     def market_interests(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
@@ -144,15 +146,16 @@ class Pipeline:
         def build():
             facts, months = self.facts_months(rng, first_day)
             months = months or [first_day // 100]
-            hcs = self.small(store_hyper_categories(self.tables.merchant_stores, self.tables.mcc_categories))
+            hcs = self.small(store_hyper_categories(self.tables.merchant_stores, self.tables.mcc_categories),
+                             "store_hyper_categories")
             return market_interests(facts, self.interests(months), hcs, self.segments(months),
-                                    self.small(self.store_retailers()), self.settings)
+                                    self.small(self.store_retailers(), "store_retailers"), self.settings)
         return self._once(key, build)
 
     def daily_activity(self, rng: DayRange) -> DataFrame:
         from spendlens.plans.activity import daily_activity
         return self._once(("daily_activity", rng), lambda: daily_activity(
-            self.tables.card_txns, self.small(self.tenant_stores()), rng, self.settings))
+            self.tables.card_txns, self.small(self.tenant_stores(), "tenant_stores"), rng, self.settings))
 
     # Tenant layer --------------------------------------------------------------
 
@@ -170,7 +173,7 @@ class Pipeline:
 
     def tenant_facts(self, rng: DayRange | None = None, first_day: int | None = None) -> DataFrame:
         from spendlens.plans.tenants import domestic_tenant_facts
-        return domestic_tenant_facts(self.tables.card_txns, self.small(self.tenant_domestic_stores()), rng,
+        return domestic_tenant_facts(self.tables.card_txns, self.small(self.tenant_domestic_stores(), "tenant_domestic_stores"), rng,
                                      self.settings, first_day)
 
     def matches(self, rng: DayRange) -> DataFrame:
@@ -180,7 +183,7 @@ class Pipeline:
     def loyalty(self, rng: DayRange | None) -> DataFrame:
         from spendlens.plans.tenants import loyalty_rollup
         ids = self.tenant_store_rows(domestic=False).select("merchantid").distinct()
-        return loyalty_rollup(self.tables.loyalty_txns, self.small(ids), rng, self.settings)
+        return loyalty_rollup(self.tables.loyalty_txns, self.small(ids, "tenant_store_ids"), rng, self.settings)
 
     def tenant_transactions(self, rng: DayRange) -> DataFrame:
         from spendlens.plans.tenants import tenant_customer_side, tenant_transactions, with_promotions
@@ -198,7 +201,7 @@ class Pipeline:
         stores = self.tenant_store_rows(domestic=True)
         hcs = store_hyper_categories(stores, self.tables.mcc_categories, "merchant_mcc")
         tf = self.tenant_facts(rng, first_day).select("merchant_id", "customer_id", "par_dt", "merchant_user_id")
-        return (tf.distinct().join(self.small(hcs), tf["merchant_id"] == hcs["merchantid"], "left")
+        return (tf.distinct().join(self.small(hcs, "tenant_store_hyper_categories"), tf["merchant_id"] == hcs["merchantid"], "left")
                 .drop("merchantid"))
 
     def tenant_interests(self, rng: DayRange) -> DataFrame:
