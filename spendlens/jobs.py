@@ -481,3 +481,37 @@ def conversation_history(spark: SparkSession, root: str, system: str | None = AS
     """Ordered message list per conversation, system message first."""
     from spendlens.corpus.conversations import conversation_history as history
     return history(_pipe(spark, root, settings).tables.conversations, system)
+
+
+# Refresh runs --------------------------------------------------------------------
+
+def _out_root(spark: SparkSession, out_root: str | None, label: str) -> str:
+    from spendlens.operators.slices import new_scratch_path
+    return out_root or new_scratch_path(spark, label)
+
+
+def daily_refresh(spark: SparkSession, root: str, out_root: str | None = None, start: int = RUN_START,
+                  end: int = RUN_END, snapshots: bool = True, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Recompute every analytical and insights slice of the range into ``out_root``; returns (table, rows)."""
+    import datetime as dt
+    from spendlens.plans.refresh import refresh, table_summary
+    paths = refresh(spark, root, _out_root(spark, out_root, "refresh"), start, end, snapshots=snapshots,
+                    as_of=dt.datetime(2024, 7, 1), settings=settings)
+    return table_summary(spark, paths)
+
+
+def tenant_refresh(spark: SparkSession, root: str, out_root: str | None = None, tenant: str = "T00001",
+                   start: int = RUN_START, end: int = RUN_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rerun the insights layer for one tenant; other tenants' rows and shared tables are not touched."""
+    from spendlens.plans.refresh import refresh, table_summary
+    paths = refresh(spark, root, _out_root(spark, out_root, "tenant-refresh"), start, end, tenant=tenant,
+                    settings=settings)
+    return table_summary(spark, paths)
+
+
+def history_backfill(spark: SparkSession, root: str, out_root: str | None = None, first_month: int = 202405,
+                     last_month: int = REPORT_MONTH, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """First load of several months, oldest first; returns (table, rows) of the written tables."""
+    from spendlens.plans.refresh import backfill, table_summary
+    paths = backfill(spark, root, _out_root(spark, out_root, "backfill"), first_month, last_month, settings)
+    return table_summary(spark, paths)
