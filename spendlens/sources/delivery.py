@@ -65,4 +65,5 @@ def load_days(spark: SparkSession, landing: str, table_path: str, quarantine_pat
     if table is not None and stale:
         present = {r[0] for r in table.where(F.col("par_dt").isin(*stale)).select("par_dt").distinct().collect()}
         _blank_partitions(spark, table_path, "par_dt", sorted(present), table.schema)
-    return spark.read.schema(CARD_TXNS_SCHEMA).parquet(table_path).where(F.col("par_dt").isin(*days))
+    return (spark.read.schema(CARD_TXNS_SCHEMA).parquet(table_path).where(F.col("par_dt").isin(*days))
+            .select(*[f.name for f in CARD_TXNS_SCHEMA.fields]))
