@@ -84,10 +84,10 @@ def activity_snapshot(spark: SparkSession, root: str, start: int = RUN_START,
     from spendlens.plans.activity import loyalty_tenant_sectors, prospects, tenant_activity
     p = _pipe(spark, root, settings)
     t = p.tables
-    active = tenant_activity(p.market(first_day=shift_day_key(start, -settings.activity_lookback_months)),
+    active = tenant_activity(p.market_activity_facts(shift_day_key(start, -settings.activity_lookback_months)),
                              p.tenant_store_rows(domestic=False))
     since = shift_day_key(start, -settings.prospect_lookback_months)
-    interests = p.market_interests(first_day=since).select("customer_id", "shopping_interests").distinct()
+    interests = p.customer_interest_pairs(since)
     visited = p.tenant_visits(first_day=since).select("merchant_user_id", "customer_id").distinct()
     sectors = loyalty_tenant_sectors(t.merchant_stores, t.mcc_categories, settings)
     return active.unionByName(prospects(sectors, interests, visited))

@@ -1,16 +1,19 @@
 """Shared intermediate datasets of one pipeline run.
 
 A ``Pipeline`` binds the input tables under a folder to the settings and
-builds the intermediate DataFrames (volumes, profiles, segments, activity…)
-that several jobs read.  Each intermediate is built once per pipeline object
-and reused as the same lazy plan, so one job that reads two intermediates
-sharing a subplan gets Spark's exchange reuse.
+builds the intermediate DataFrames (volumes, interests, segments, market and
+tenant facts, rankings…) that several jobs read.  Each intermediate is built
+once per pipeline object and, by default, persisted (memory, spilling to
+disk): the branches of one job and the jobs of one run read the stored
+result instead of re-running its plan (the competition report would
+otherwise scan the facts dozens of times).  Persisted blocks lost with an
+executor are recomputed from lineage.  ``release()`` frees them; the refresh
+writes each job's output as a table, which is what cuts lineage between runs.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +27,27 @@ from spendlens.sources.tables import Tables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
+                 materialize: bool = False):
         self.spark = spark
         self.root = root
         self.settings = settings
         self.tables = Tables(spark, root)
+        self.materialize = materialize
         self._memo: dict[tuple, DataFrame] = {}
 
     def _once(self, key: tuple, build) -> DataFrame:
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            self._memo[key] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
         return self._memo[key]
 
+    def release(self) -> None:
+        """Unpersist every intermediate this pipeline stored."""
+        for df in self._memo.values():
+            df.unpersist()
+        self._memo.clear()
+
     # Dimensions -----------------------------------------------------------
 
     def small(self, df: DataFrame, name: str | None = None) -> DataFrame:
@@ -43,10 +55,10 @@ class Pipeline:
         key = (self.root, name, self.settings.broadcast_row_limit) if name else None
         return broadcast_checked(df, self.settings.broadcast_row_limit, key)
 
-    @cached_property
+    @property
     def geography(self) -> DataFrame:
         t = self.tables
-        return prof.cardholder_geography(t.cardholders, t.postal_codes)
+        return self._once(("geography",), lambda: prof.cardholder_geography(t.cardholders, t.postal_codes))
 
     def tenant_store_rows(self, domestic: bool) -> DataFrame:
         """Store rows of tenants (is_merchant_user true), optionally domestic only; rows kept as listed."""
@@ -236,3 +248,33 @@ class Pipeline:
         t = self.tables
         return self._once(("comp_stores", rng, year), lambda: competitor_stores(
             self.competitor_selection(year), t.merchant_stores, t.retailer_info, t.card_txns, rng, self.settings))
+
+    # Narrow forms used by the activity snapshot ----------------------------------
+
+    def market_activity_facts(self, first_day: int) -> DataFrame:
+        """(merchant_id, customer_id, number_of_transactions) of the market facts from ``first_day`` on.
+
+        Rows repeat exactly as in ``market`` (once per demographic row of the
+        customer and per store-retailer row), without computing interests.
+        """
+        from spendlens.plans.profiles import DEMOGRAPHIC_COLUMNS
+        f = self.facts(first_day=first_day).select("merchant_id", "customer_id", "number_of_transactions")
+        demo = (self.geography.select("customer_id", *DEMOGRAPHIC_COLUMNS).distinct()
+                .select(F.col("customer_id").alias("_cust")))
+        stores = self.small(self.store_retailers(), "store_retailers").select(F.col("merchantid").alias("_store"))
+        return (f.join(demo, f["customer_id"] == demo["_cust"], "left")
+                .join(stores, f["merchant_id"] == stores["_store"], "left")
+                .select("merchant_id", "customer_id", "number_of_transactions"))
+
+    def customer_interest_pairs(self, first_day: int) -> DataFrame:
+        """Distinct (customer_id, shopping_interests) of market visits from ``first_day`` on."""
+        from spendlens.functions.columns import or_default
+        from spendlens.functions.periods import month_key
+        months = self.months_present(first_day) or [first_day // 100]
+        visits = (self.facts(first_day=first_day)
+                  .select("customer_id", month_key(F.col("par_dt")).alias("par_ym")).distinct())
+        own = self.interests(months).select("par_ym", "customer_id", F.col("shopping_interests").alias("_i"))
+        return (visits.join(own, ["par_ym", "customer_id"], "left")
+                .select("customer_id", or_default(F.col("_i"), self.settings.no_interest_label)
+                        .alias("shopping_interests"))
+                .distinct())
