@@ -79,8 +79,10 @@ def competitor_selection(matches: DataFrame, ranking: DataFrame, overrides: Data
     top_10 tenants get the 10 best-ranked other retailers of their MCC, last
     tenants the 10 worst, others every retailer within +-5 ranks; ties at a
     cut go by retailer name.  A tenant with an explicit list gets only that.
+    Store rows without a tenant id get no competitors.
     """
-    auto = (matches.where(F.col("place").isNotNull() & (F.col("retailer") == F.col("ranked_brand")))
+    auto = (matches.where(F.col("place").isNotNull() & (F.col("retailer") == F.col("ranked_brand"))
+                          & F.col("merchant_user_id").isNotNull())
             .select("merchant_user_id", "mcc", "retailer", "place", "position_rank").distinct())
     cand = ranking.select("mcc", F.col("brand").alias("comp_retailer"), F.col("top_rank").alias("comp_rank"))
     pairs = (auto.join(cand, "mcc")
