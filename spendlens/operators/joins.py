@@ -61,3 +61,16 @@ def day_lookback_pairs(report_days: DataFrame, months_back: int,
     return (report_days.select(report_col).distinct()
             .select(report_col, src.alias("_src"))
             .select(report_col, F.date_format("_src", "yyyyMMdd").cast("int").alias(source_col)))
+
+
+def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond: Column, key: str) -> DataFrame:
+    """Left join in which rows whose ``key`` is NULL bypass the shuffle.
+
+    A NULL key never matches, yet a shuffle join would still send every such
+    row to the one task that owns the NULL hash.  Those rows are set aside and
+    added back with NULL right-side columns, so a feed where most rows lack the
+    key stays balanced.
+    """
+    known = left.where(F.col(key).isNotNull()).join(right, cond, "left")
+    unknown = left.where(F.col(key).isNull())
+    return known.unionByName(unknown, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import age_band, or_default
 from spendlens.functions.periods import month_key
+from spendlens.operators.joins import left_join_skipping_null_keys
 from spendlens.plans.profiles import DEMOGRAPHIC_COLUMNS
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 
@@ -50,8 +51,8 @@ def market_transactions(facts: DataFrame, customers: DataFrame, store_retailers:
     f = facts.select("merchant_id", "customer_id", "number_of_transactions", "amount", "mcc", "ecommerce_ind",
                      "country", F.col("payment_type").alias("card_type"), "par_dt")
     c = customers.withColumnRenamed("customer_id", "_cust")
-    joined = (f.join(c, f["customer_id"] == c["_cust"], "left")
-              .join(store_retailers, f["merchant_id"] == store_retailers["merchantid"], "left"))
+    joined = left_join_skipping_null_keys(f, c, F.col("customer_id") == F.col("_cust"), "customer_id")
+    joined = joined.join(store_retailers, joined["merchant_id"] == store_retailers["merchantid"], "left")
     interests = F.element_at(F.col("interest_by_month"), month_key(F.col("par_dt")))
     return (joined
             .withColumn("age_group", age_band(F.col("age")))

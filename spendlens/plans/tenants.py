@@ -101,24 +101,27 @@ def tenant_transactions(promo_facts: DataFrame, customers: DataFrame, activity:
     f = promo_facts.select("merchant_user_id", "merchant_id", "customer_id", "number_of_transactions", "amount",
                            F.col("merchant_mcc").alias("mcc"), "ecommerce_ind",
                            F.col("payment_type").alias("card_type"), "promotion_id", "par_dt")
+    known = f.where(F.col("customer_id").isNotNull())
     c = customers.withColumnRenamed("customer_id", "_cust")
-    out = f.join(c, f["customer_id"] == c["_cust"], "left")
-    interests = F.element_at(F.col("interest_by_month"), month_key(F.col("par_dt")))
-    out = (out.withColumn("shopping_interests",
-                          F.when(F.col("_cust").isNotNull(), F.coalesce(interests, F.lit(""))))
-           .withColumn("loyalty_ind", F.coalesce(F.col("loyalty_ind"), F.lit(False)))
-           .withColumn("age_group", age_band(F.col("age"))))
+    out = known.join(c, known["customer_id"] == c["_cust"], "left")
     act = activity.select(F.col("par_dt").alias("_a_dt"), F.col("merchant_user_id").alias("_a_tenant"),
                           F.col("customer_id").alias("_a_cust"), "activity")
     out = out.join(act, (out["par_dt"] == act["_a_dt"]) & (out["merchant_user_id"] == act["_a_tenant"])
                    & (out["customer_id"] == act["_a_cust"]), "left")
-    out = out.withColumn("activity", or_default(F.col("activity"), settings.no_interest_label))
     r = rewards.select(F.col("par_dt").alias("_r_dt"), F.col("merchant_id").alias("_r_store"),
                        F.col("customer_id").alias("_r_cust"), F.col("card_type").alias("_r_card"),
                        "rewarded_points", F.col("rewarded_amount").cast("decimal(15,2)").alias("rewarded_amount"),
                        "redeemed_points", F.col("redeemed_amount").cast("decimal(15,2)").alias("redeemed_amount"))
     out = out.join(r, (out["par_dt"] == r["_r_dt"]) & (out["merchant_id"] == r["_r_store"])
                    & (out["customer_id"] == r["_r_cust"]) & (out["card_type"] == r["_r_card"]), "left")
+    # Facts without a customer match nothing keyed by customer: they skip those shuffles.
+    out = out.unionByName(f.where(F.col("customer_id").isNull()), allowMissingColumns=True)
+    interests = F.element_at(F.col("interest_by_month"), month_key(F.col("par_dt")))
+    out = (out.withColumn("shopping_interests",
+                          F.when(F.col("_cust").isNotNull(), F.coalesce(interests, F.lit(""))))
+           .withColumn("loyalty_ind", F.coalesce(F.col("loyalty_ind"), F.lit(False)))
+           .withColumn("age_group", age_band(F.col("age")))
+           .withColumn("activity", or_default(F.col("activity"), settings.no_interest_label)))
     return out.select(*TENANT_TXN_COLUMNS)
 
 
