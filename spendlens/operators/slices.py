@@ -93,19 +93,22 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
     unchanged.  Returns the rows of the touched partitions as now stored.
     """
     spark = new_rows.sparkSession
-    outside = new_rows.where(~F.coalesce(scope, F.lit(False)) | ~F.col(partition_col).isin(*partition_values))
-    if outside.limit(1).count() > 0:
-        raise ValueError("new rows fall outside the scope of the slice being replaced")
+    in_scope = F.coalesce(scope, F.lit(False)) & F.col(partition_col).isin(*partition_values)
     old = read_table(spark, path)
     stage_path = new_scratch_path(spark, "slice")
     try:
-        staged = new_rows
+        staged = new_rows.withColumn("_new_row", F.lit(True))
         if old is not None:
             kept = (old.where(F.col(partition_col).isin(*partition_values))
                     .where(~F.coalesce(scope, F.lit(False))))
-            staged = kept.unionByName(new_rows.select(*old.columns))
+            staged = (kept.withColumn("_new_row", F.lit(False))
+                      .unionByName(new_rows.select(*old.columns).withColumn("_new_row", F.lit(True))))
+        # The new rows' plan runs once, into the stage; checks then read the staged files.
         staged.write.mode("overwrite").partitionBy(partition_col).parquet(stage_path)
-        stage = spark.read.parquet(stage_path).select(*staged.columns)
+        stage = spark.read.parquet(stage_path)
+        if stage.where(F.col("_new_row") & ~in_scope).limit(1).count() > 0:
+            raise ValueError("new rows fall outside the scope of the slice being replaced")
+        stage = stage.select(*[c for c in staged.columns if c != "_new_row"])
         present = {r[0] for r in stage.select(partition_col).distinct().collect()}
         (stage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))

@@ -48,7 +48,9 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
     from spendlens.plans.promotions import promotion_audience, promotion_converters, promotion_reach
     from spendlens.plans.tenants import tenant_statistics
 
-    p = Pipeline(spark, root, settings)
+    # One run reads each intermediate (volumes, interests, segments, market and tenant facts) several
+    # times, so the pipeline keeps them persisted until the run ends.
+    p = Pipeline(spark, root, settings, materialize=True)
     t = p.tables
     rng = DayRange.of(start, end)
     days, months, year = rng.days(), rng.months(), rng.end // 10000 - 1
@@ -63,43 +65,46 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
         paths[name] = f"{out}/{name}"
         overwrite_table(df, paths[name])
 
-    day_scope = F.col("par_dt").isin(*days)
-    scope = day_scope & _tenant_scope(tenant)
-    if analytical:
-        if tenant is None:
-            put("customer_sector_volumes", p.volumes(rng.first_month, rng.last_month), "par_ym", months)
-            put("cards_customer_characteristics", p.profiles(months), "par_ym", months)
-            put("customer_sector_characteristics", p.segments(months), "par_ym", months)
-            put("merchant_all_statistics", p.market(rng), "par_dt", days)
-            put("merchant_all_statistics_interests", p.market_interests(rng), "par_dt", days)
-        ranking_path = f"{out}/mcc_top_competitors"
-        existing = read_table(spark, ranking_path)
-        has_year = existing is not None and existing.where(F.col("year") == year).limit(1).count() > 0
-        if rng.start % 10000 == 101 or not has_year:
-            put("mcc_top_competitors", p.ranking(year), "year", [year])
-        put("customer_activity_insights", _only(p.daily_activity(rng), tenant), "par_dt", days, scope)
-        put("merchant_insights_customer_interests", _only(p.tenant_interests(rng), tenant), "par_dt", days, scope)
-        put("merchant_insights_customer", _only(p.tenant_transactions(rng), tenant), "par_dt", days, scope)
-    if insights:
-        tag = F.col("statistics_type")
-        analytics = _only(tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng)), tenant)
-        put("statistics_raw", analytics, "par_dt", days, scope & (tag == "analytics"))
-        competition = _only(competition_statistics(p.market(rng), p.market_interests(rng),
-                                                   p.competitor_stores(rng, year), settings), tenant)
-        put("statistics_raw", competition, "par_dt", days, scope & (tag == "competition"))
-        put("analytics_conversion_rate", _only(promotion_converters(p.matches(rng)), tenant), "par_dt", days, scope)
-    if snapshots:
-        audience = _only(promotion_audience(t.promotions, t.promotion_customers), tenant)
-        put("analytics_conversion_rate", audience, "par_dt", [-1], _tenant_scope(tenant))
-        if tenant is None:
-            whole("analytics_total_reach", promotion_reach(t.promotions, t.promotion_customers))
-            whole("mcc_hierarchy", category_hierarchy(t.mcc_categories))
-            whole("merchant_filters", filter_catalog(t.postal_codes, t.portal_stores, t.promotions,
-                                                     t.mcc_categories, as_of or dt.datetime.now(), settings))
-            whole("mid_details", loyalty_store_flags(t.loyalty_merchants))
-            whole("customer_activity", activity_snapshot(spark, root, rng.start, settings))
-            whole("customer_data", contactable_customers(spark, root, rng.last_month, rng.start, settings))
-            whole("market_position", market_position(p.position_matches(year)))
+    try:
+        day_scope = F.col("par_dt").isin(*days)
+        scope = day_scope & _tenant_scope(tenant)
+        if analytical:
+            if tenant is None:
+                put("customer_sector_volumes", p.volumes(rng.first_month, rng.last_month), "par_ym", months)
+                put("cards_customer_characteristics", p.profiles(months), "par_ym", months)
+                put("customer_sector_characteristics", p.segments(months), "par_ym", months)
+                put("merchant_all_statistics", p.market(rng), "par_dt", days)
+                put("merchant_all_statistics_interests", p.market_interests(rng), "par_dt", days)
+            ranking_path = f"{out}/mcc_top_competitors"
+            existing = read_table(spark, ranking_path)
+            has_year = existing is not None and existing.where(F.col("year") == year).limit(1).count() > 0
+            if rng.start % 10000 == 101 or not has_year:
+                put("mcc_top_competitors", p.ranking(year), "year", [year])
+            put("customer_activity_insights", _only(p.daily_activity(rng), tenant), "par_dt", days, scope)
+            put("merchant_insights_customer_interests", _only(p.tenant_interests(rng), tenant), "par_dt", days, scope)
+            put("merchant_insights_customer", _only(p.tenant_transactions(rng), tenant), "par_dt", days, scope)
+        if insights:
+            tag = F.col("statistics_type")
+            analytics = _only(tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng)), tenant)
+            put("statistics_raw", analytics, "par_dt", days, scope & (tag == "analytics"))
+            competition = _only(competition_statistics(p.market(rng), p.market_interests(rng),
+                                                       p.competitor_stores(rng, year), settings), tenant)
+            put("statistics_raw", competition, "par_dt", days, scope & (tag == "competition"))
+            put("analytics_conversion_rate", _only(promotion_converters(p.matches(rng)), tenant), "par_dt", days, scope)
+        if snapshots:
+            audience = _only(promotion_audience(t.promotions, t.promotion_customers), tenant)
+            put("analytics_conversion_rate", audience, "par_dt", [-1], _tenant_scope(tenant))
+            if tenant is None:
+                whole("analytics_total_reach", promotion_reach(t.promotions, t.promotion_customers))
+                whole("mcc_hierarchy", category_hierarchy(t.mcc_categories))
+                whole("merchant_filters", filter_catalog(t.postal_codes, t.portal_stores, t.promotions,
+                                                         t.mcc_categories, as_of or dt.datetime.now(), settings))
+                whole("mid_details", loyalty_store_flags(t.loyalty_merchants))
+                whole("customer_activity", activity_snapshot(spark, root, rng.start, settings))
+                whole("customer_data", contactable_customers(spark, root, rng.last_month, rng.start, settings))
+                whole("market_position", market_position(p.position_matches(year)))
+    finally:
+        p.release()
     return paths
 
 
