@@ -59,11 +59,6 @@ def strip_prefix(col: Column, prefix: str) -> Column:
     return F.when(col.startswith(prefix), F.substring(col, len(prefix) + 1, 1 << 30)).otherwise(col)
 
 
-def decimal_text(col: Column) -> Column:
-    """Integer as plain decimal text (no padding)."""
-    return col.cast("string")
-
-
 def percent_of(part: Column, total: Column, digits: int = 2) -> Column:
     """round(100 * part / total, digits), half up; NULL when total is 0 or NULL."""
     return F.round(F.try_divide(part * F.lit(100), total), digits)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.periods import (DayRange, month_first_day, month_last_day, months_between_keys,
                                          shift_month_key)
+from spendlens.functions.columns import joined_labels
 from spendlens.operators.joins import broadcast_checked
 from spendlens.plans import profiles as prof
 from spendlens.plans.volumes import sector_volumes
@@ -135,7 +136,7 @@ class Pipeline:
 
     def interest_lists(self, months: list[int]) -> DataFrame:
         return (self.interests(months).groupBy("par_ym", "customer_id")
-                .agg(F.array_join(F.array_sort(F.collect_list("shopping_interests")), ",").alias("interest_list")))
+                .agg(joined_labels(F.col("shopping_interests")).alias("interest_list")))
 
     # Market layer --------------------------------------------------------------
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import joined_labels, percent_of
+from spendlens.functions.columns import percent_of
 from spendlens.operators.joins import month_lookback_pairs
 from spendlens.operators.ranking import percent_rank_by_value
 from spendlens.settings import DEFAULT_SETTINGS, Settings
@@ -97,14 +97,6 @@ def customer_profiles(geography: DataFrame, interests: DataFrame, months: list[i
     return base.join(own, ["par_ym", "customer_id"], "left").select(*PROFILE_COLUMNS).distinct()
 
 
-def interest_lists(geography: DataFrame, interests: DataFrame) -> DataFrame:
-    """(par_ym, customer_id, interest_list): sorted comma-joined interests of cardholders."""
-    known = geography.select("customer_id").distinct()
-    return (interests.join(known, "customer_id", "left_semi")
-            .groupBy("par_ym", "customer_id")
-            .agg(joined_labels(F.col("shopping_interests")).alias("interest_list")))
-
-
 def cardholder_interests(geography: DataFrame, interests: DataFrame) -> DataFrame:
     """Interest rows of cardholders only (customers outside the cardholder table have no profile)."""
     known = geography.select("customer_id").distinct()
