@@ -77,7 +77,7 @@ def fit(texts: list[str], grades: list[int], steps: int = 150) -> GradeModel:
         for k in range(top):
             by_threshold[k] = ((grade == k + 1) * slope[:, k + 1] / chance - (grade == k) * slope[:, k + 1] / chance).sum() / n
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        g = np.concatenate([np.bincount(slot, by_score[text] * value, SLOTS) + 1e-6 * weights, tail[:1], tail[1:] * np.exp(shape[1:])])
+        g = np.concatenate([np.bincount(slot, by_score[text] * value, SLOTS) + 1e-5 * weights, tail[:1], tail[1:] * np.exp(shape[1:])])
         m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g * g
         move = 0.15 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
         weights -= move[:SLOTS]
