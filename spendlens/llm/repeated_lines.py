@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.storage import small, stored
+from spendlens.llm.storage import stored
 from spendlens.llm.words import Words, slices, span_hashes, split_words, word_hashes
 
 LINE, WINDOW = 26, 25
+_SLOTS = 1 << 25
 
 
 def fingerprints(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +107,19 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string()), pa.array(removed)], names=["row", "text", "removed"])
 
 
+def _marked(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: false only where ``keyed`` has no row of that key.
+
+    A bit table of fixed size tells which texts cannot match, so those need not be
+    shuffled; where two keys share a bit, a text is shuffled in vain.
+    """
+    slot = F.pmod(F.col("key"), F.lit(_SLOTS))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    table = keyed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return docs.withColumn("word", word).join(F.broadcast(table), "word", "left").withColumn("marked", marked).drop("word", "bits")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated passages cut from the text, and ``removed_words``.
 
@@ -114,13 +128,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts stay null.  A column already named ``removed_words`` is replaced.
     """
     columns = [c for c in docs.columns if c != "removed_words"]
-    source = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
+    others = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in columns if c != text_col])
+    source = docs.select(others.alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     kind = dict(source.dtypes)["id"]
     lines = stored(source.select("id", "key", "text").mapInArrow(_select, f"id {kind}, key long, at int, line long"), "lines")
 
     place = F.struct(F.col("id").isNull().alias("last"), "id", "key", "at")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("other")).where("first <> other").select("line", "first")
-    matches = lines.join(firsts, "line").where(place != F.col("first")).select("key", "at", F.col("first.key").alias("from"), F.col("first.at").alias("from_at"))
+    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join reads two plain shuffles and Spark can split a hot line.
+    firsts = stored(firsts.select("line", F.col("first.key").alias("from"), F.col("first.at").alias("from_at")), "firsts")
+    matches = lines.select("line", "key", "at").join(firsts, "line").where("key <> from or at <> from_at").drop("line")
 
     # Matches of one pair of texts at one distance, at most a line apart, are one run.
     pair = Window.partitionBy("key", "from", "shift").orderBy("at")
@@ -130,14 +147,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = stored(runs.select("key", "from", "start", "end", (F.col("start") - F.col("shift")).alias("from_start"), (F.col("end") - F.col("shift")).alias("from_end")), "runs")
 
     asked = runs.select("from", F.explode(F.array("from_start", "from_end")).alias("place")).groupBy("from").agg(F.collect_set("place").alias("places"))
-    asked = small(stored(asked.withColumnRenamed("from", "key"), "places"))
-    around = source.select("key", "text").join(asked, "key").mapInArrow(_surroundings, "key long, place int, before binary, after binary").groupBy("key", "place").agg(F.first("before").alias("before"), F.first("after").alias("after"))
+    asked = stored(asked.withColumnRenamed("from", "key"), "places")
+    around = _marked(source.select("key", "text"), asked).where("marked").join(asked, "key").select("key", "text", "places")
+    around = around.mapInArrow(_surroundings, "key long, place int, before binary, after binary").groupBy("key", "place").agg(F.first("before").alias("before"), F.first("after").alias("after"))
     around = stored(around, "surroundings")
     left = around.select(F.col("key").alias("from"), F.col("place").alias("from_start"), "before")
     right = around.select(F.col("key").alias("from"), F.col("place").alias("from_end"), "after")
     extents = runs.join(left, ["from", "from_start"]).join(right, ["from", "from_end"]).groupBy("key").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
-    cut = source.join(small(stored(extents, "extents")), "key", "left").select("row", "text", "runs")
+    extents = stored(extents, "extents")
+    marked = _marked(source, extents)
+    cut = marked.where("marked").join(extents, "key", "left").select("row", "text", "runs")
     row = cut.schema["row"].dataType.simpleString()
     done = cut.mapInArrow(_delete, f"row {row}, text string, removed long")
+    done = done.unionByName(marked.where("not marked").select("row", "text", F.lit(0).cast("long").alias("removed")))
     return done.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in columns], F.col("removed").alias("removed_words"))
 
