@@ -55,9 +55,13 @@ def _reach(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], grades: list[int], steps: int = 150) -> GradeModel:
     """Maximum likelihood by Adam; grades run from 0 without a gap."""
-    text, slot, value = text_features(pa.array(texts, pa.large_string()))
-    common = np.bincount(slot, minlength=SLOTS)[slot] >= MIN_TEXTS
-    text, slot, value = text[common], slot[common], value[common]
+    parts = []
+    for at in range(0, len(texts), 256):
+        text, slot, value = text_features(pa.array(texts[at : at + 256], pa.large_string()))
+        parts.append(((text + at).astype(np.int32), slot.astype(np.int32), value.astype(np.float32)))
+    common = sum(np.bincount(slot, minlength=SLOTS) for _, slot, _ in parts) >= MIN_TEXTS
+    text, slot, value = (np.concatenate(x) for x in zip(*[(t[common[s]], s[common[s]], v[common[s]]) for t, s, v in parts]))
+    del parts
     grade = np.array(grades)
     n, top = len(grade), int(grade.max())
     share = np.array([(grade > k).mean() for k in range(top)])
@@ -112,7 +116,7 @@ def grade(docs: DataFrame, model: GradeModel | None, at_least: int, id_col: str
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4_000_000):
+            for part in slices(batch, "text"):
                 n = part.num_rows
                 text, slot, value = text_features(part.column("text"))
                 reach = _reach(np.bincount(text, model.weights[slot] * value, n), model.thresholds)
