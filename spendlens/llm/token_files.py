@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for batch in batches:
-            for part in slices(batch, "text", 4_000_000):
+            for part in slices(batch, "text"):
                 ids, first = with_end(*encode(part.column("text")), end_id)
                 data = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
                 width = data.itemsize
@@ -163,7 +163,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         book = Codebook(lengths)
         file, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, "ids", 2_000_000):
+            for part in slices(batch, "ids"):
                 ids, first = flat(part)
                 streams, offsets = book.encode(ids, first)
                 columns = [pa.array(np.full(part.num_rows, file, np.int32)), pa.array(before + first[:-1]), part.column("id"), part.column("n"), pa.array(offsets, pa.binary()), pa.array(streams, pa.binary())]
@@ -188,7 +188,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(lengths)
         for batch in batches:
-            for part in slices(batch, "bits", 2_000_000):
+            for part in slices(batch, "bits"):
                 sizes = part.column("n").to_numpy()
                 ids, first = book.decode(part.column("bits").to_pylist(), part.column("offsets").to_pylist(), sizes)
                 data = ids.astype("<u4").tobytes()

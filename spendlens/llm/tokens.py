@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from spendlens.llm.words import Words, split_words, word_hashes
 
 _MARK = "\x01"
-_CACHED_WORDS = 3_000_000
+_CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -54,11 +54,14 @@ class WordEncoder:
     def _learn(self, words: Words, hashes: np.ndarray, which: np.ndarray) -> None:
         if len(self.hashes) + len(hashes) > _CACHED_WORDS:
             self._forget()
-        ids = self._encode([words.text(i) for i in which])
-        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        counts, flat = [], [self.pool]
+        for at in range(0, len(which), 20_000):
+            ids = self._encode([words.text(i) for i in which[at : at + 20_000]])
+            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter((i for word in ids for i in word), np.uint32, int(counts[-1].sum())))
+        count = np.concatenate(counts)
         first = len(self.pool) + np.cumsum(count) - count
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(count.sum()))
-        self.pool = np.concatenate([self.pool, flat])
+        self.pool = np.concatenate(flat)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.first, self.count = (np.insert(a, at, b) for a, b in ((self.hashes, hashes), (self.first, first), (self.count, count)))
 

@@ -35,7 +35,7 @@ class Words(NamedTuple):
         return self.data[self.start[i] : self.end[i]].tobytes().decode("utf-8", "replace")
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The rows in order, in parts of about ``max_bytes`` of text; a longer text comes alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -45,6 +45,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8_000_000) -> It
         to = max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()  # workers are kept; what they hoard adds up
 
 
 def split_words(column: pa.Array, fold: bool = False) -> Words:
