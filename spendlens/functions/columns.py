@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Mapping
 
 from pyspark.sql import Column
@@ -59,9 +60,20 @@ def strip_prefix(col: Column, prefix: str) -> Column:
     return F.when(col.startswith(prefix), F.substring(col, len(prefix) + 1, 1 << 30)).otherwise(col)
 
 
+def rounded_ratio(part: Column, total: Column, digits: int = 2) -> Column:
+    """round(part / total, digits), half up, of values with up to two decimals; NULL when total is 0 or NULL.
+
+    Whole numbers are divided, so the exact quotient is rounded once.
+    """
+    part, total = part.cast("decimal(26,2)"), total.cast("decimal(26,2)")
+    twice = (F.abs(part) * F.lit(2 * 10**digits) + F.abs(total)).cast("decimal(38,2)")
+    size = F.call_function("div", twice, F.when(total != 0, F.abs(total) * 2)).cast("decimal(20,0)")
+    return (F.when((part < 0) != (total < 0), -size).otherwise(size) * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(24,{digits})")
+
+
 def percent_of(part: Column, total: Column, digits: int = 2) -> Column:
     """round(100 * part / total, digits), half up; NULL when total is 0 or NULL."""
-    return F.round(F.try_divide(part * F.lit(100), total), digits)
+    return rounded_ratio(part * F.lit(100), total, digits)
 
 
 def double_ratio(part: Column, total: Column) -> Column:

@@ -36,6 +36,8 @@ def shared_scratch(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="spendlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -105,7 +107,7 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
                       .unionByName(new_rows.select(*old.columns).withColumn("_new_row", F.lit(True))))
         # The new rows' plan runs once, into the stage; checks then read the staged files.
         staged.write.mode("overwrite").partitionBy(partition_col).parquet(stage_path)
-        stage = spark.read.parquet(stage_path)
+        stage = spark.read.schema(staged.schema).parquet(stage_path)
         if stage.where(F.col("_new_row") & ~in_scope).limit(1).count() > 0:
             raise ValueError("new rows fall outside the scope of the slice being replaced")
         stage = stage.select(*[c for c in staged.columns if c != "_new_row"])
@@ -119,7 +121,8 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
             _blank_partitions(spark, path, partition_col, sorted(existing), old.schema)
     finally:
         remove_own_path(spark, stage_path)
-    return spark.read.parquet(path).where(F.col(partition_col).isin(*partition_values))
+    schema = new_rows.schema if old is None else old.schema
+    return spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(*partition_values))
 
 
 def compact_slice(spark: SparkSession, path: str, partition_col: str, value, cluster_cols: list[str],

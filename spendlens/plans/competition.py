@@ -87,20 +87,14 @@ def competitor_selection(matches: DataFrame, ranking: DataFrame, overrides: Data
     k, band = settings.competitor_top_k, settings.competitor_rank_band
     cand = (ranking.where(F.col("brand").isNotNull())
             .select("mcc", F.col("brand").alias("comp_retailer"), F.col("top_rank").alias("comp_rank")))
-    # Per MCC only the k+1 best and k+1 worst retailers can make a top or last list (one may be the
-    # tenant's own), so those lists meet at most k+1 candidates per tenant; the band list is an
-    # equi-join on the MCC with the rank band as residual.
-    by_best = Window.partitionBy("mcc").orderBy(F.col("comp_rank").asc(), F.col("comp_retailer").asc())
-    by_worst = Window.partitionBy("mcc").orderBy(F.col("comp_rank").desc(), F.col("comp_retailer").asc())
-    best_cand = cand.withColumn("_b", F.row_number().over(by_best)).where(F.col("_b") <= k + 1).drop("_b")
-    worst_cand = cand.withColumn("_w", F.row_number().over(by_worst)).where(F.col("_w") <= k + 1).drop("_w")
+    # A retailer may have several ranking rows in an MCC, so candidates are cut only per tenant.
     owner = ["merchant_user_id", "mcc", "retailer", "place", "position_rank"]
     best = Window.partitionBy(*owner).orderBy(F.col("comp_rank").asc(), F.col("comp_retailer").asc())
     worst = Window.partitionBy(*owner).orderBy(F.col("comp_rank").desc(), F.col("comp_retailer").asc())
     not_own = F.col("comp_retailer") != F.col("retailer")
-    top = (auto.where(F.col("place") == "top_10").join(best_cand, "mcc").where(not_own)
+    top = (auto.where(F.col("place") == "top_10").join(cand, "mcc").where(not_own)
            .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k))
-    last = (auto.where(F.col("place") == "last").join(worst_cand, "mcc").where(not_own)
+    last = (auto.where(F.col("place") == "last").join(cand, "mcc").where(not_own)
             .withColumn("_r", F.row_number().over(worst)).where(F.col("_r") <= k))
     others = auto.where(F.col("place") == "other")
     near = (others.join(cand, (others["mcc"] == cand["mcc"])

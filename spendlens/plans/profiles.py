@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import percent_of
+from spendlens.functions.columns import percent_of, rounded_ratio
 from spendlens.operators.joins import month_lookback_pairs
 from spendlens.operators.ranking import percent_rank_by_value
 from spendlens.settings import DEFAULT_SETTINGS, Settings
@@ -78,7 +78,7 @@ def monthly_interests(volumes: DataFrame, categories: DataFrame, report_months:
     shares = amounts.withColumn("share", percent_of(F.col("amount"), customer_total))
     # One row per report month and hyper-category: bounded by the category lookup.
     peers = (shares.groupBy("par_ym", "hyper_category")
-             .agg(F.round(F.avg("share"), 2).alias("peer_share")))
+             .agg(rounded_ratio(F.sum("share"), F.count("share")).alias("peer_share")))
     interesting = (shares.where(F.col("hyper_category").isNotNull())
                    .join(F.broadcast(peers), ["par_ym", "hyper_category"])
                    .where(F.col("share") > F.col("peer_share"))

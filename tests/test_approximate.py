@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck
+from support import data_dir, duck
 from spendlens import jobs
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag
+from support import assert_same_bag
 from spendlens.corpus import ship_by_value
 from spendlens.corpus.conversations import conversation_history, conversation_reply
 from spendlens.corpus.documents import (attach_context, bundle_documents, file_inventory, read_documents,

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag
+from support import assert_same_bag
 from spendlens.functions.columns import age_band, card_type, strip_fences
 from spendlens.functions.periods import DayRange, add_months_date, shift_day_key
 from spendlens.operators.ranking import percent_rank_by_value

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from spendlens import jobs
 
 

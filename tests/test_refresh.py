@@ -6,7 +6,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from spendlens.operators.slices import new_scratch_path
 from spendlens.plans.refresh import refresh
 

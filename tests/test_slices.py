@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag
+from support import assert_same_bag
 from spendlens.operators.slices import compact_slice, new_scratch_path, replace_slice
 
 SCHEMA = "merchant_user_id string, customer_id string, activity string, par_dt int"

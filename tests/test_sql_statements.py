@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, data_dir, duck
+from support import assert_same_bag, data_dir, duck
 from spendlens import jobs
 from spendlens.plans.sql import available, load_sql
 
