@@ -14,39 +14,39 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import decontamination, language, near_duplicates, packing, repeated_lines
 from spendlens.llm.queries import TOKENIZER
-from spendlens.llm.storage import small, stored, table
+from spendlens.llm.storage import in_small_batches, small, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing label is filled in."""
     model = language.train(docs, F.lit(True))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.identify(in_small_batches(docs), model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without passages that an earlier document holds; documents left without words go."""
-    cut = repeated_lines.remove_repeats(docs)
+    cut = repeated_lines.remove_repeats(in_small_batches(docs))
     left = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, radius=2)
+    groups = near_duplicates.near_duplicate_groups(in_small_batches(docs), shingle_words=3, radius=2)
     copies = stored(groups.where("doc_id <> group").select("doc_id").distinct(), "copies")
     return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, table(spark, tables, "benchmark"))
+    leaks = decontamination.contaminated(in_small_batches(docs), table(spark, tables, "benchmark"))
     return docs.join(small(stored(leaks.select("doc_id").distinct(), "leaks")), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Training sequences, a row per piece of a document."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=1)
+    return packing.pack_documents(in_small_batches(docs), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=1)
 
 
 STAGES = [

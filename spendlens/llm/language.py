@@ -173,13 +173,14 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     A text that is null or has no letter gets ``und`` and score 0, as does every
     text when the model has learned no language.
     """
-    kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    place = kept.index(text_col)
     letters = F.coalesce(F.col(text_col), F.lit("")).rlike(r"\p{L}")
-    source = docs.select(F.struct(*kept).alias("row"), F.when(letters, F.col(text_col)).alias("text"))
+    source = docs.select(F.struct(*kept).alias("row"), letters.alias("letters"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch.append_column("text", batch.column("row").field(place)), "text"):
                 column = part.column("text")
                 names = np.full(len(column), UNDETERMINED, object)
                 scores = np.zeros(len(column))
@@ -188,7 +189,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                     total = np.concatenate([np.zeros((1, marginal.shape[1])), np.cumsum(marginal, axis=0)])
                     n = np.diff(words.first)
                     mean = (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(n, 1)[:, None]
-                    some = n > 0
+                    some = (n > 0) & part.column("letters").to_numpy(zero_copy_only=False)
                     names[some] = np.array(model.languages, object)[mean.argmax(axis=1)[some]]
                     scores[some] = np.clip(mean.max(axis=1)[some], 0, 1)
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(names, pa.string()), pa.array(scores)], names=["row", "lang_pred", "lang_score"])

@@ -14,6 +14,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def in_small_batches(docs: DataFrame, rows: int = 1_000) -> DataFrame:
+    """``docs``, whose session hands texts to Python ``rows`` at a time from now on.
+
+    The JVM and the Python worker each hold a whole batch, so long texts in batches
+    of Spark's usual 10,000 rows take much memory.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return docs
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once and continue from the written rows.
 

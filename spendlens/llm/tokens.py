@@ -7,6 +7,8 @@ looked up by its hash.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from spendlens.llm.words import Words, split_words, word_hashes
 
 _MARK = "\x01"
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -89,6 +91,7 @@ _encoders: dict[str, WordEncoder] = {}
 def encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a tokenizer definition (the JSON text), kept between tasks."""
     if definition not in _encoders:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         _encoders.clear()
         _encoders[definition] = WordEncoder(definition)
     return _encoders[definition]

@@ -7,6 +7,7 @@ in a running sum.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)  # glibc only
 
 
 class Words(NamedTuple):
@@ -45,7 +47,9 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> It
         to = max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
         yield batch.slice(at, to - at)
         at = to
-    pa.default_memory_pool().release_unused()  # workers are kept; what they hoard adds up
+    # Workers are kept between tasks; what they hoard adds up.
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def split_words(column: pa.Array, fold: bool = False) -> Words:
