@@ -2,21 +2,26 @@
 
 The tokenizer splits at white space before anything else, so a text's ids are
 its words' ids in a row.  Each distinct word is encoded once per worker and then
-looked up by its hash.
+looked up by its hash.  Where the tokenizer ignores case, or sets closing
+punctuation apart itself, words are looked up without these, which leaves far
+fewer distinct ones.
 """
 
 from __future__ import annotations
 
 import os
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spendlens.llm.words import Words, split_words, word_hashes
+from spendlens.llm.words import Words, fold_case, split_words, word_hashes
 
-_MARK = "\x01"
 _CACHED_WORDS = 400_000
+_LETTERS = string.ascii_lowercase
+_ALPHANUMERIC = np.isin(np.arange(256), np.frombuffer((string.ascii_letters + string.digits).encode(), np.uint8))
 
 
 class WordEncoder:
@@ -24,33 +29,51 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.letters_only = Tokenizer(self.tokenizer.model)
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Added tokens are found before any rule applies; the short cuts know them by their "<".
+        safe = all("<" in token for token in added)
+        self.ignores_case = safe and self._pieces(_LETTERS.upper()) == self._pieces(_LETTERS)
+        self.keeps_letters = safe and self._pieces(_LETTERS) == [_LETTERS]
+        apart = [c for c in string.punctuation if safe and c not in "".join(added) and all(self._pieces(x + c + c) == [*self._pieces(x), *self._pieces(c + c)] for x in ("a", "Z", "0"))]
+        self.closing = np.isin(np.arange(256), [ord(c) for c in apart])
         self._forget()
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's rules hand to its model."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [piece for piece, _ in split.pre_tokenize_str(text)] if split else [text]
+
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _units(self, column: pa.Array) -> Words:
+        """The column's words, folded and without closing punctuation where that changes no id."""
+        words = split_words(column)
+        data = fold_case(words.data) if self.ignores_case else words.data
+        marked = np.unique(np.searchsorted(words.start, np.flatnonzero(data == ord("<")), side="right") - 1)
+        if self.ignores_case:
+            for i in marked:  # may be an added token, which has its own case
+                data[words.start[i] : words.end[i]] = words.data[words.start[i] : words.end[i]]
+        inner = np.arange(1, len(data) + 1, dtype=np.int32)
+        inner[self.closing[data]] = 0
+        stem = np.maximum.accumulate(inner, out=inner)[words.end - 1].astype(np.int64)
+        cut = stem[(stem > words.start) & (stem < words.end) & _ALPHANUMERIC[data[stem - 1]]]
+        start, end = (np.sort(np.concatenate([edge, cut])) for edge in (words.start, words.end))
+        return Words(data, start, end, np.searchsorted(start, words.bounds), words.bounds)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each word; many words go into one call, with a mark between them."""
-        if len(self.mark) != 1:
-            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids of each word; lower-case letters go straight to the model if no rule changes them."""
+        bare = [self.keeps_letters and t.isascii() and t.isalpha() and t.islower() for t in texts]
         out: list[list[int]] = [[] for _ in texts]
-        plain = [i for i, t in enumerate(texts) if _MARK not in t and "<" not in t]
-        groups = [plain[i : i + 64] for i in range(0, len(plain), 64)]
-        joined = [f" {_MARK} ".join(texts[i] for i in group) for group in groups]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids, at = e.ids, 0
-            for i in group[:-1]:
-                to = ids.index(self.mark[0], at)
-                out[i] = ids[at:to]
-                at = to + 1
-            out[group[-1]] = ids[at:]
-        rest = [i for i, t in enumerate(texts) if _MARK in t or "<" in t]
-        for i, e in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
-            out[i] = e.ids
+        for tokenizer, kind in ((self.letters_only, True), (self.tokenizer, False)):
+            which = [i for i, b in enumerate(bare) if b == kind]
+            for i, e in zip(which, tokenizer.encode_batch_fast([texts[i] for i in which], add_special_tokens=False)):
+                out[i] = e.ids
         return out
 
     def _learn(self, words: Words, hashes: np.ndarray, which: np.ndarray) -> None:
@@ -60,7 +83,7 @@ class WordEncoder:
         for at in range(0, len(which), 20_000):
             ids = self._encode([words.text(i) for i in which[at : at + 20_000]])
             counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            flat.append(np.fromiter((i for word in ids for i in word), np.uint32, int(counts[-1].sum())))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(counts[-1].sum())))
         count = np.concatenate(counts)
         first = len(self.pool) + np.cumsum(count) - count
         self.pool = np.concatenate(flat)
@@ -69,7 +92,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (null: none)."""
-        words = split_words(column)
+        words = self._units(column)
         hashes, which, word = np.unique(word_hashes(words), return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, hashes)
         known = at < len(self.hashes)

@@ -52,6 +52,11 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> It
     _trim(0)
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z in lower case."""
+    return _FOLD[data]
+
+
 def split_words(column: pa.Array, fold: bool = False) -> Words:
     """Words of each text (null: none); ``fold`` lower-cases A to Z."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -60,7 +65,7 @@ def split_words(column: pa.Array, fold: bool = False) -> Words:
     data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     if fold:
-        data = _FOLD[data]
+        data = fold_case(data)
     inside = ~_SPACE[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]

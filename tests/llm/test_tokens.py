@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from spendlens.llm import packing, token_files
+from spendlens.llm.tokens import WordEncoder
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="needs TOKENIZER_DIR")
@@ -69,3 +72,14 @@ def test_pieces_put_every_id_in_one_place(docs):
             assert np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist() == ids_of(text, 1)
             assert {r.doc_tokens for r in own} == {len(ids_of(text, 1))}
     assert packing.pack_documents(docs.limit(0), PATH, end_id=1).count() == 0
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    tokenizer = Tokenizer.from_file(PATH)
+    parts = ["a", "B", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|>", "...", "!", "É", "é", "…", "7", " ", "\n", " ", "\x01", "Σ", "中", "_"]
+    rng = random.Random(5)  # texts made up for the test
+    texts = ["", "...", " . "] + ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
+    ids, first = WordEncoder(tokenizer.to_str()).encode(pa.array([None, *texts]))
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert first[1] == 0
+    assert [ids[a:b].tolist() for a, b in zip(first[1:-1], first[2:])] == [e.ids for e in whole]
