@@ -37,10 +37,19 @@ def open_conversations(turns: DataFrame, system: str | None = None) -> DataFrame
             .select("conv_id", (F.col("last_turn") + 1).cast("bigint").alias("turn"), msgs.alias("messages")))
 
 
-def conversation_reply(turns: DataFrame, system: str | None, model_factory, store_path: str | None = None
-                       ) -> DataFrame:
-    """One new assistant row per conversation that ends in a user turn (reply stored, never re-asked)."""
+def conversation_reply(turns: DataFrame, system: str | None, model_factory, store_path: str | None = None,
+                       table_path: str | None = None) -> DataFrame:
+    """One new assistant row per conversation that ends in a user turn (reply stored, never re-asked).
+
+    With ``table_path``, the stored conversation table that ``turns`` come from,
+    the replies are appended to it; a conversation whose call failed stays open
+    for the next run.
+    """
     prompts = open_conversations(turns, system)
     replies = batch_generate(prompts, model_factory, ["conv_id", "turn"], store_path)
-    return replies.select("conv_id", "turn", F.lit("assistant").alias("role"), F.col("reply").alias("text"),
-                          "error")
+    out = replies.select("conv_id", "turn", F.lit("assistant").alias("role"), F.col("reply").alias("text"), "error")
+    if table_path:
+        new = out.where("error is null").select(*[F.col(f.name).cast(f.dataType) if f.name in out.columns
+                                                  else F.lit(None).cast(f.dataType).alias(f.name) for f in turns.schema])
+        new.write.mode("append").parquet(table_path)
+    return out

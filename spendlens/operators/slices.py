@@ -66,24 +66,40 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Replace the whole table at ``path``."""
-    w = df.write.mode("overwrite")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(path)
-
-
-def _blank_partitions(spark: SparkSession, path: str, partition_col: str, values: list, schema) -> None:
-    """Leave the given partitions with no rows (their files are replaced by an empty file)."""
-    data_schema = type(schema)([f for f in schema.fields if f.name != partition_col])
-    empty = spark.createDataFrame([], data_schema)
-    for v in values:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _clustered(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` in files that each hold a narrow, sorted range of ``cols``, so readers can skip most of them."""
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
+
+
+def overwrite_table(df: DataFrame, path: str, cluster_cols: list[str] | None = None) -> None:
+    """Replace the whole table at ``path``, in files clustered on ``cluster_cols``."""
+    spark = df.sparkSession
+    stage_path = new_scratch_path(spark, "table")
+    try:
+        df.write.parquet(stage_path)
+        stage = spark.read.schema(df.schema).parquet(stage_path)
+        _clustered(stage, cluster_cols or []).write.mode("overwrite").parquet(path)
+    finally:
+        remove_own_path(spark, stage_path)
+
+
+def blank_partitions(table: DataFrame, path: str, partition_col: str, values: set) -> None:
+    """Leave those of the given partitions that have rows without any (an empty file replaces theirs)."""
+    if not values:
+        return
+    filled = table.where(F.col(partition_col).isin(*values)).select(partition_col).distinct().collect()
+    empty = table.sparkSession.createDataFrame([], table.drop(partition_col).schema)
+    for v in sorted(r[0] for r in filled):
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
 
 
 def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_values: list,
-                  scope: Column) -> DataFrame:
+                  scope: Column, cluster_cols: list[str] | None = None) -> DataFrame:
     """Idempotently replace the in-scope rows of the table at ``path`` with ``new_rows``.
 
     ``partition_values`` lists the partitions the scope can touch (for
@@ -92,7 +108,9 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
     holds its old rows for which ``scope`` is not true (false or NULL) plus
     every new row; partitions outside ``partition_values`` are not read or
     written.  New rows outside the scope are an error and leave the table
-    unchanged.  Returns the rows of the touched partitions as now stored.
+    unchanged.  With ``cluster_cols`` the files of a partition each hold a
+    narrow range of these columns.  Returns the rows of the touched
+    partitions as now stored.
     """
     spark = new_rows.sparkSession
     in_scope = F.coalesce(scope, F.lit(False)) & F.col(partition_col).isin(*partition_values)
@@ -112,13 +130,11 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
             raise ValueError("new rows fall outside the scope of the slice being replaced")
         stage = stage.select(*[c for c in staged.columns if c != "_new_row"])
         present = {r[0] for r in stage.select(partition_col).distinct().collect()}
-        (stage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
+        # A range over the partition column first: about one file per task, not one per task and partition.
+        (_clustered(stage, [partition_col, *(cluster_cols or [])]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
         if old is not None:
-            stale = sorted(set(partition_values) - present)
-            existing = {r[0] for r in old.where(F.col(partition_col).isin(*stale))
-                        .select(partition_col).distinct().collect()} if stale else set()
-            _blank_partitions(spark, path, partition_col, sorted(existing), old.schema)
+            blank_partitions(old, path, partition_col, set(partition_values) - present)
     finally:
         remove_own_path(spark, stage_path)
     schema = new_rows.schema if old is None else old.schema

@@ -3,8 +3,8 @@
 A ``Pipeline`` binds the input tables under a folder to the settings and
 builds the intermediate DataFrames (volumes, interests, segments, market and
 tenant facts, rankings…) that several jobs read.  Each intermediate is built
-once per pipeline object and, by default, persisted (memory, spilling to
-disk): the branches of one job and the jobs of one run read the stored
+once per pipeline object and, with ``materialize``, persisted (memory, spilling
+to disk): the branches of one job and the jobs of one run read the stored
 result instead of re-running its plan (the competition report would
 otherwise scan the facts dozens of times).  Persisted blocks lost with an
 executor are recomputed from lineage.  ``release()`` frees them; the refresh
@@ -29,12 +29,14 @@ from spendlens.sources.tables import Tables
 
 class Pipeline:
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
-                 materialize: bool = False):
+                 materialize: bool = False, tenant: str | None = None):
+        """``tenant`` limits the tenant layer and the competitors to one tenant; market data is never limited."""
         self.spark = spark
         self.root = root
         self.settings = settings
         self.tables = Tables(spark, root)
         self.materialize = materialize
+        self.tenant = tenant
         self._memo: dict[tuple, DataFrame] = {}
 
     def _once(self, key: tuple, build) -> DataFrame:
@@ -52,8 +54,8 @@ class Pipeline:
     # Dimensions -----------------------------------------------------------
 
     def small(self, df: DataFrame, name: str | None = None) -> DataFrame:
-        """Broadcast a lookup when its size check passes; ``name`` memoizes the check per table folder."""
-        key = (self.root, name, self.settings.broadcast_row_limit) if name else None
+        """Broadcast a lookup when its size check passes; a named one is checked again only when its files or plan change."""
+        key = (name, self.settings.broadcast_row_limit, df.semanticHash(), *df.inputFiles()) if name else None
         return broadcast_checked(df, self.settings.broadcast_row_limit, key)
 
     @property
@@ -61,16 +63,19 @@ class Pipeline:
         t = self.tables
         return self._once(("geography",), lambda: prof.cardholder_geography(t.cardholders, t.postal_codes))
 
+    def _own(self, df: DataFrame) -> DataFrame:
+        return df if self.tenant is None else df.where(F.col("merchant_user_id") == F.lit(self.tenant))
+
     def tenant_store_rows(self, domestic: bool) -> DataFrame:
         """Store rows of tenants (is_merchant_user true), optionally domestic only; rows kept as listed."""
         s = self.tables.merchant_stores.where(F.col("is_merchant_user") == F.lit(True))
         if domestic:
             s = s.where(F.col("country") == F.lit(self.settings.domestic_country))
-        return s
+        return self._own(s)
 
     def tenant_stores(self) -> DataFrame:
         """Distinct (merchantid, merchant_user_id) of stores that name a tenant."""
-        return (self.tables.merchant_stores.where(F.col("merchant_user_id").isNotNull())
+        return (self._own(self.tables.merchant_stores.where(F.col("merchant_user_id").isNotNull()))
                 .select("merchantid", "merchant_user_id").distinct())
 
     def store_retailers(self) -> DataFrame:
@@ -242,7 +247,8 @@ class Pipeline:
     def competitor_selection(self, year: int) -> DataFrame:
         from spendlens.plans.competition import competitor_selection
         return self._once(("selection", year), lambda: competitor_selection(
-            self.position_matches(year), self.ranking(year), self.tables.merchant_competitors, self.settings))
+            self._own(self.position_matches(year)), self.ranking(year), self._own(self.tables.merchant_competitors),
+            self.settings))
 
     def competitor_stores(self, rng: DayRange, year: int) -> DataFrame:
         from spendlens.plans.competition import competitor_stores

@@ -139,7 +139,7 @@ def competition_statistics(market: DataFrame, market_interests: DataFrame, comp_
     is repeated once per distinct segment-label pair of the customer at those
     stores that day.  ``merchant_id`` carries the competitor count as text.
     """
-    cs = broadcast_checked(comp_stores, settings.broadcast_row_limit)
+    cs = comp_stores  # Spark picks the join from its real size; a check here would run the whole selection first
     dom = market.where(F.col("country") == F.lit(settings.domestic_country))
     sums = (dom.join(cs, dom["merchant_id"] == cs["comp_merchant_id"])
             .groupBy("par_dt", "merchant_user_id", "total", *GROUP_COLUMNS)

@@ -6,14 +6,15 @@ year slices, optionally one tenant) or ``overwrite_table`` (snapshots):
 
 1. monthly volumes, profiles and segments (shared; all-tenant runs only);
 2. market facts and market interests (shared; all-tenant runs only);
-3. retailer ranking for the previous year;
+3. retailer ranking for the previous year (shared; all-tenant runs only);
 4. tenant activity, tenant interests and tenant transactions;
 5. the statistics report ('analytics' and 'competition' rows) and converters;
 6. snapshots (reach, audience, lookups, activity snapshot, campaign list),
    only when ``snapshots`` is set, so a backfill leaves them alone.
 
-A one-tenant run rewrites only that tenant's rows of the tenant tables and
-leaves the shared tables as they are.
+A one-tenant run reads only that tenant's stores, rewrites only its rows of the
+tenant tables and leaves the shared tables as they are.  Every table is written
+in files clustered on its keys (``OUTPUT_TABLES``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from spendlens.functions.periods import DayRange, months_between_keys, shift_mon
 from spendlens.operators.slices import overwrite_table, read_table, replace_slice
 from spendlens.pipeline import Pipeline
 from spendlens.settings import DEFAULT_SETTINGS, Settings
+from spendlens.sources.schemas import OUTPUT_TABLES
 
 
 def _tenant_scope(tenant: str | None) -> Column:
@@ -50,7 +52,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
 
     # One run reads each intermediate (volumes, interests, segments, market and tenant facts) several
     # times, so the pipeline keeps them persisted until the run ends.
-    p = Pipeline(spark, root, settings, materialize=True)
+    p = Pipeline(spark, root, settings, materialize=True, tenant=tenant)
     t = p.tables
     rng = DayRange.of(start, end)
     days, months, year = rng.days(), rng.months(), rng.end // 10000 - 1
@@ -59,11 +61,11 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
 
     def put(name: str, df: DataFrame, part: str, values: list, scope: Column = F.lit(True)) -> None:
         paths[name] = f"{out}/{name}"
-        replace_slice(df, paths[name], part, values, scope)
+        replace_slice(df, paths[name], part, values, scope, OUTPUT_TABLES[name][1])
 
     def whole(name: str, df: DataFrame) -> None:
         paths[name] = f"{out}/{name}"
-        overwrite_table(df, paths[name])
+        overwrite_table(df, paths[name], OUTPUT_TABLES[name][1])
 
     try:
         day_scope = F.col("par_dt").isin(*days)
@@ -75,22 +77,21 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
                 put("customer_sector_characteristics", p.segments(months), "par_ym", months)
                 put("merchant_all_statistics", p.market(rng), "par_dt", days)
                 put("merchant_all_statistics_interests", p.market_interests(rng), "par_dt", days)
-            ranking_path = f"{out}/mcc_top_competitors"
-            existing = read_table(spark, ranking_path)
-            has_year = existing is not None and existing.where(F.col("year") == year).limit(1).count() > 0
-            if rng.start % 10000 == 101 or not has_year:
-                put("mcc_top_competitors", p.ranking(year), "year", [year])
-            put("customer_activity_insights", _only(p.daily_activity(rng), tenant), "par_dt", days, scope)
-            put("merchant_insights_customer_interests", _only(p.tenant_interests(rng), tenant), "par_dt", days, scope)
-            put("merchant_insights_customer", _only(p.tenant_transactions(rng), tenant), "par_dt", days, scope)
+                existing = read_table(spark, f"{out}/mcc_top_competitors")
+                has_year = existing is not None and existing.where(F.col("year") == year).limit(1).count() > 0
+                if rng.start % 10000 == 101 or not has_year:
+                    put("mcc_top_competitors", p.ranking(year), "year", [year])
+            put("customer_activity_insights", p.daily_activity(rng), "par_dt", days, scope)
+            put("merchant_insights_customer_interests", p.tenant_interests(rng), "par_dt", days, scope)
+            put("merchant_insights_customer", p.tenant_transactions(rng), "par_dt", days, scope)
         if insights:
             tag = F.col("statistics_type")
-            analytics = _only(tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng)), tenant)
+            analytics = tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng))
             put("statistics_raw", analytics, "par_dt", days, scope & (tag == "analytics"))
-            competition = _only(competition_statistics(p.market(rng), p.market_interests(rng),
-                                                       p.competitor_stores(rng, year), settings), tenant)
+            competition = competition_statistics(p.market(rng), p.market_interests(rng),
+                                                 p.competitor_stores(rng, year), settings)
             put("statistics_raw", competition, "par_dt", days, scope & (tag == "competition"))
-            put("analytics_conversion_rate", _only(promotion_converters(p.matches(rng)), tenant), "par_dt", days, scope)
+            put("analytics_conversion_rate", promotion_converters(p.matches(rng)), "par_dt", days, scope)
         if snapshots:
             audience = _only(promotion_audience(t.promotions, t.promotion_customers), tenant)
             put("analytics_conversion_rate", audience, "par_dt", [-1], _tenant_scope(tenant))

@@ -264,6 +264,6 @@ def tenant_interest_mix(tenant_interests: DataFrame) -> DataFrame:
     per = (tenant_interests.groupBy("merchant_user_id", "shopping_interests")
            .agg(F.countDistinct("customer_id").alias("customers")))
     total = tenant_interests.groupBy("merchant_user_id").agg(F.countDistinct("customer_id").alias("_all"))
-    return (per.join(total, "merchant_user_id")
-            .select("merchant_user_id", "shopping_interests", "customers",
+    return (per.join(total, per["merchant_user_id"].eqNullSafe(total["merchant_user_id"]))
+            .select(per["merchant_user_id"], "shopping_interests", "customers",
                     double_ratio(F.col("customers"), F.col("_all")).alias("share")))

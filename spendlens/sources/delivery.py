@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.periods import days_between_keys
-from spendlens.operators.slices import _blank_partitions, read_table
+from spendlens.operators.slices import blank_partitions, path_exists, read_table
 from spendlens.sources.schemas import CARD_TXNS_SCHEMA
 
 DAY_FOLDER = "day"
@@ -45,25 +45,30 @@ def load_days(spark: SparkSession, landing: str, table_path: str, quarantine_pat
               first_day: int, last_day: int) -> DataFrame:
     """Load the deliveries of ``first_day``..``last_day`` into the table at ``table_path``.
 
-    Valid rows replace the loaded days' partitions (a day is replaced, never
+    Valid rows replace the delivered days' partitions (a day is replaced, never
     appended), so loading again or resuming after a stop gives the same
-    table; days outside the load are not touched.  Invalid rows are written,
-    with their reason, to the quarantine table partitioned by delivery day.
-    Returns the table's rows of the loaded days.
+    table.  Days without a delivery folder, and days outside the load, keep
+    what they have.  Invalid rows replace the delivered days' rows of the
+    quarantine table, with their reason.  Returns the table's rows of
+    ``first_day``..``last_day``.
     """
     days = days_between_keys(first_day, last_day)
-    checked = validate(read_delivery(spark, landing, days))
-    valid = checked.where(F.col("reason").isNull()).select(*[f.name for f in CARD_TXNS_SCHEMA.fields])
-    bad = checked.where(F.col("reason").isNotNull())
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery_day").parquet(quarantine_path))
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("par_dt").parquet(table_path))
-    table = read_table(spark, table_path)
-    loaded = {r[0] for r in valid.select("par_dt").distinct().collect()}
-    stale = [d for d in days if d not in loaded]
-    if table is not None and stale:
-        present = {r[0] for r in table.where(F.col("par_dt").isin(*stale)).select("par_dt").distinct().collect()}
-        _blank_partitions(spark, table_path, "par_dt", sorted(present), table.schema)
+    delivered = [d for d in days if path_exists(spark, delivery_folder(landing, d))]
+    if delivered:
+        checked = validate(read_delivery(spark, landing, delivered))
+        valid = checked.where(F.col("reason").isNull()).select(*CARD_TXNS_SCHEMA.names)
+        _replace_days(checked.where(F.col("reason").isNotNull()), quarantine_path, "delivery_day", delivered)
+        _replace_days(valid, table_path, "par_dt", delivered)
+    if read_table(spark, table_path) is None:
+        return spark.createDataFrame([], CARD_TXNS_SCHEMA)
     return (spark.read.schema(CARD_TXNS_SCHEMA).parquet(table_path).where(F.col("par_dt").isin(*days))
-            .select(*[f.name for f in CARD_TXNS_SCHEMA.fields]))
+            .select(*CARD_TXNS_SCHEMA.names))
+
+
+def _replace_days(rows: DataFrame, path: str, day_col: str, days: list[int]) -> None:
+    """Make ``rows`` all that the table at ``path`` holds for ``days``."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
+    table = read_table(rows.sparkSession, path)
+    if table is not None:
+        filled = {r[0] for r in rows.select(day_col).distinct().collect()}
+        blank_partitions(table, path, day_col, set(days) - filled)

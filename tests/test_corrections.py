@@ -1,4 +1,4 @@
-"""Edge cases of rounding, competitor lists, empty slices and file patterns, on small built rows."""
+"""Edge cases of rounding, competitor lists, empty slices, deliveries and file patterns, on small built rows."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from spendlens.corpus.conversations import conversation_reply
 from spendlens.corpus.documents import file_inventory
 from spendlens.functions.columns import percent_of, rounded_ratio
 from spendlens.operators.slices import replace_slice
 from spendlens.plans.competition import competitor_selection
+from spendlens.plans.reports import tenant_interest_mix
+from spendlens.sources.delivery import load_days
+from spendlens.sources.schemas import CARD_TXNS_SCHEMA
 
 
 def test_shares_are_rounded_once(spark):
@@ -39,3 +43,46 @@ def test_patterns_match_whole_names(spark, tmp_path):
     for name in ("a1.md", "ba1.md"):
         (tmp_path / name).write_text("x")
     assert [r.filename for r in file_inventory(spark, str(tmp_path), "a*.md").collect()] == ["a1.md"]
+
+
+def test_loading_skips_undelivered_days_and_replaces_quarantine(spark, tmp_path):
+    landing, table, bad = (str(tmp_path / n) for n in ("landing", "table", "bad"))
+
+    def deliver(day, *stores):
+        rows = [(m, "c", 1, Decimal("1.00"), None, None, None, None, day, None) for m in stores]
+        spark.createDataFrame(rows, CARD_TXNS_SCHEMA).write.mode("overwrite").parquet(f"{landing}/day={day}")
+
+    def load():
+        return sorted((r.par_dt, r.merchant_id) for r in load_days(spark, landing, table, bad, 20240601, 20240603).collect())
+
+    assert load() == []
+    deliver(20240601, "a", None)
+    deliver(20240603, "b")
+    assert load() == [(20240601, "a"), (20240603, "b")]
+    assert spark.read.parquet(bad).count() == 1
+    deliver(20240601, "a", "c")
+    deliver(20240603, None)
+    assert load() == [(20240601, "a"), (20240601, "c")]
+    assert [r.delivery_day for r in spark.read.parquet(bad).collect()] == [20240603]
+
+
+def test_replies_are_appended_to_the_conversation_table(spark, tmp_path):
+    def echo():
+        def client(messages):
+            if messages[-1]["text"] == "fail":
+                raise ValueError("no answer")
+            return "re: " + messages[-1]["text"]
+        return client
+
+    path = str(tmp_path / "turns")  # chat turns made up for the test
+    rows = [(1, 1, "user", "hi"), (2, 1, "user", "a"), (2, 2, "assistant", "b"), (3, 5, "user", "fail")]
+    spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").write.parquet(path)
+    assert conversation_reply(spark.read.parquet(path), None, echo, table_path=path).count() == 2
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted([*rows, (1, 2, "assistant", "re: hi")])
+    assert [r.conv_id for r in conversation_reply(spark.read.parquet(path), None, echo, table_path=path).collect()] == [3]
+
+
+def test_facts_without_a_tenant_keep_their_interest_shares(spark):
+    rows = [(None, "c1", "x"), (None, "c2", "y"), ("t", "c1", "x")]
+    mix = tenant_interest_mix(spark.createDataFrame(rows, "merchant_user_id string, customer_id string, shopping_interests string"))
+    assert {tuple(r) for r in mix.collect()} == {(None, "x", 1, 0.5), (None, "y", 1, 0.5), ("t", "x", 1, 1.0)}
