@@ -7,6 +7,10 @@ smallest line hash of every ``WINDOW`` neighbouring lines: any passage of
 fingerprint in both.  Each fingerprint is joined to its first occurrence only, so
 a passage that a third of the corpus holds makes one match per copy.  Matches are
 then extended word by word in both directions, and the later copies are deleted.
+
+The lines of the text itself, from one line break to the next, are matched as well,
+each by its own hash: one that repeats is found however short it is and whatever
+stands around it.
 """
 
 from __future__ import annotations
@@ -50,13 +54,29 @@ def fingerprints(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text[picked], line[picked], value[picked]
 
 
+def text_lines(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word, line hash, words) of every line between line breaks that has a word."""
+    breaks = np.flatnonzero((words.data == 0x0A) | (words.data == 0x0D))
+    row = np.searchsorted(breaks, words.start)
+    opens = np.ones(len(row), bool)
+    opens[1:] = row[1:] != row[:-1]
+    opens[words.first[:-1][np.diff(words.first) > 0]] = True
+    start = np.flatnonzero(opens)
+    end = np.append(start[1:], len(row))[: len(start)]
+    text = np.searchsorted(words.first, start, side="right") - 1
+    return text, start - words.first[text], span_hashes(hashes, start, end), end - start
+
+
 def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"))
-            text, at, value = fingerprints(words, word_hashes(words))
+            hashes = word_hashes(words)
+            runs, own = fingerprints(words, hashes), text_lines(words, hashes)
+            text, at, value = (np.concatenate(c) for c in zip(runs, own))
+            size = np.concatenate([np.zeros(len(runs[0]), np.int32), own[3].astype(np.int32)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(value.view(np.int64))], names=["id", "key", "at", "line"]
+                [part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(value.view(np.int64)), pa.array(size)], names=["id", "key", "at", "line", "size"]
             )
 
 
@@ -123,7 +143,8 @@ def _marked(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated passages cut from the text, and ``removed_words``.
 
-    The copy in the smallest (id, place) stays; null ids come last.  Rows that repeat
+    Passages are runs of words that span lines or begin inside them, and single lines
+    of any length.  The copy in the smallest (id, place) stays; null ids come last.  Rows that repeat
     both id and text count as one document.  A whole copied text becomes empty; null
     texts stay null.  A column already named ``removed_words`` is replaced.
     """
@@ -131,17 +152,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     others = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in columns if c != text_col])
     source = docs.select(others.alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     kind = dict(source.dtypes)["id"]
-    lines = stored(source.select("id", "key", "text").mapInArrow(_select, f"id {kind}, key long, at int, line long"), "lines")
+    lines = stored(source.select("id", "key", "text").mapInArrow(_select, f"id {kind}, key long, at int, line long, size int"), "lines")
 
     place = F.struct(F.col("id").isNull().alias("last"), "id", "key", "at")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     # Stored, so that the join reads two plain shuffles and Spark can split a hot line.
     firsts = stored(firsts.select("line", F.col("first.key").alias("from"), F.col("first.at").alias("from_at")), "firsts")
-    matches = lines.select("line", "key", "at").join(firsts, "line").where("key <> from or at <> from_at").drop("line")
+    matches = stored(lines.select("line", "key", "at", "size").join(firsts, "line").where("key <> from or at <> from_at").drop("line"), "matches")
+    # A line of the text is deleted as it is; only word runs (size 0) are extended.
+    whole = matches.where("size > 0").select("key", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"), F.lit(b"").alias("before"), F.lit(b"").alias("after")).alias("run"))
 
     # Matches of one pair of texts at one distance, at most a line apart, are one run.
     pair = Window.partitionBy("key", "from", "shift").orderBy("at")
-    matches = matches.withColumn("shift", F.col("at") - F.col("from_at"))
+    matches = matches.where("size = 0").withColumn("shift", F.col("at") - F.col("from_at"))
     new = F.coalesce((F.col("at") - F.lag("at").over(pair) > LINE).cast("int"), F.lit(1))
     runs = matches.withColumn("new", new).withColumn("run", F.sum("new").over(pair)).groupBy("key", "from", "shift", "run").agg(F.min("at").alias("start"), (F.max("at") + LINE).alias("end"))
     runs = stored(runs.select("key", "from", "start", "end", (F.col("start") - F.col("shift")).alias("from_start"), (F.col("end") - F.col("shift")).alias("from_end")), "runs")
@@ -153,7 +176,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     around = stored(around, "surroundings")
     left = around.select(F.col("key").alias("from"), F.col("place").alias("from_start"), "before")
     right = around.select(F.col("key").alias("from"), F.col("place").alias("from_end"), "after")
-    extents = runs.join(left, ["from", "from_start"]).join(right, ["from", "from_end"]).groupBy("key").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
+    extended = runs.join(left, ["from", "from_start"]).join(right, ["from", "from_end"]).select("key", F.struct("start", "end", "before", "after").alias("run"))
+    extents = extended.unionByName(whole).groupBy("key").agg(F.collect_list("run").alias("runs"))
     extents = stored(extents, "extents")
     marked = _marked(source, extents)
     cut = marked.where("marked").join(extents, "key", "left").select("row", "text", "runs")
