@@ -18,8 +18,13 @@ from spendlens.llm.storage import in_small_batches, small, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; a missing label is filled in."""
+    """Documents in a language that the labelled ones teach; a missing label is filled in.
+
+    Where no document teaches a language, all that have a letter stay as they are.
+    """
     model = language.train(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(in_small_batches(docs), model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
