@@ -3,6 +3,9 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, documents, table folder)
 and returns the documents it keeps; the last returns packed sequences.  ``run``
 writes every step's result before the next one reads it.
+
+The first step numbers its rows in ``row_key``, and later steps choose rows by that
+key: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -17,6 +20,11 @@ from spendlens.llm.queries import TOKENIZER
 from spendlens.llm.storage import in_small_batches, small, stored, table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that is fixed once the rows are written."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing label is filled in.
 
@@ -24,9 +32,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     """
     model = language.train(docs, F.lit(True))
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return _numbered(docs.where(F.col("text").rlike(r"\p{L}")))
     found = language.identify(in_small_batches(docs), model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return _numbered(found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -37,16 +45,17 @@ def first_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(in_small_batches(docs), shingle_words=3, radius=2)
-    copies = stored(groups.where("doc_id <> group").select("doc_id").distinct(), "copies")
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates: the one with the smallest id, null ids last."""
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    groups = near_duplicates.near_duplicate_groups(in_small_batches(docs).withColumn("place", place), shingle_words=3, radius=2, id_col="place")
+    copies = stored(groups.where("place <> group").select("place.row_key"), "copies")
+    return docs.join(small(copies), "row_key", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(in_small_batches(docs), table(spark, tables, "benchmark"))
-    return docs.join(small(stored(leaks.select("doc_id").distinct(), "leaks")), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.contaminated(in_small_batches(docs), table(spark, tables, "benchmark"), id_col="row_key")
+    return docs.join(small(stored(leaks.select("row_key").distinct(), "leaks")), "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
