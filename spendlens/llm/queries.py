@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontamination, disclosure, exact_duplicates, language, near_duplicates, packing, quality, repeated_lines, sharding, token_files
+from spendlens.llm import decontamination, disclosure, exact_duplicates, language, near_duplicates, packing, quality, repeated_lines, sharding, token_files, vector_neighbours, whitening
 from spendlens.llm.storage import table
 from spendlens.operators.slices import new_scratch_path
 
@@ -102,3 +102,13 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of up to 2,048 ids, a row per piece."""
     return packing.pack_documents(table(spark, tables, "documents"), _tokenizer(), end_id=1, with_ids=False)
+
+
+def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate vectors: vec_id, n_links, component_id, kept, recall."""
+    return vector_neighbours.near_duplicate_vectors(table(spark, tables, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Whitened components of every embedding; ``deviation`` as a long."""
+    return whitening.whitened_components(table(spark, tables, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
