@@ -3,7 +3,7 @@
 A document is read in windows of an item's size, laid so that a run of five words
 they share falls on the same place in both.  The SimHash fingerprint of each
 window is looked up in a multi-index: eight one-byte tables, of which at least
-one agrees to within two bits when the fingerprints differ in at most
+one agrees to within three bits when the fingerprints differ in at most
 ``RADIUS`` bits, so no item within the radius is missed.  What is found is then
 compared exactly, by the weighted similarity of the word runs.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.words import shingles, slices, split_words, word_hashes
 
-RADIUS = 20
+RADIUS = 26
 _BITS = np.arange(64, dtype=np.uint64)
 _NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)[None, :]) <= RADIUS // 8
 
@@ -87,9 +87,9 @@ class BenchmarkIndex:
 def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", block_bytes: int = 16_000_000) -> DataFrame:
     """One row per document and benchmark item in it: both ids, ``similarity`` and ``start_word``.
 
-    Clean documents have no row.  Null and blank texts match nothing.  A text of
-    fewer than ``shingle_words`` words is one run, equal only to the same whole
-    text.  Items are sent to the executors in blocks of about ``block_bytes``, with
+    Clean documents have no row.  Null and blank texts match nothing, and an empty table
+    gives an empty result.  An item of fewer than ``shingle_words`` words is one run, found
+    wherever a text has the same words in a row.  Very long texts are read whole.  Items are sent to the executors in blocks of about ``block_bytes``, with
     one pass over the documents for each.  Other columns are not read.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
@@ -103,20 +103,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
         names, texts = [r[0] for r in rows], [r[1] for r in rows]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(texts, shingle_words)
+            count = np.diff(split_words(pa.array(texts, pa.large_string())).first)
+            # Items shorter than a run have an index of runs of their own length.
+            indexes = [(np.flatnonzero(np.minimum(count, shingle_words) == n), n) for n in range(1, shingle_words + 1)]
+            indexes = [(own, n, BenchmarkIndex([texts[i] for i in own], n)) for own, n in indexes if len(own)]
             for batch in batches:
                 for part in slices(batch, "text"):
                     words = split_words(part.column("text"), fold=True)
-                    hashes, first = shingles(words, word_hashes(words), shingle_words)
-                    windows = index.windows(hashes, first)
+                    word = word_hashes(words)
                     best: dict[tuple[int, int], tuple[float, int]] = {}
-                    for (text, start, end), print_ in zip(windows.tolist(), window_fingerprints(hashes, windows[:, 1], windows[:, 2])):
-                        near = index.within_radius(print_)
-                        window = hashes[start:end].tolist() if len(near) else []
-                        for item in near.tolist():
-                            found = (index.similarity(window, item), int(first[text] - start))
-                            if found[0] >= min_similarity:
-                                best[text, item] = max(best.get((text, item), (0.0, 0)), found)
+                    for own, n, index in indexes:
+                        hashes, first = shingles(words, word, n)
+                        windows = index.windows(hashes, first)
+                        for (text, start, end), print_ in zip(windows.tolist(), window_fingerprints(hashes, windows[:, 1], windows[:, 2])):
+                            near = index.within_radius(print_)
+                            window = hashes[start:end].tolist() if len(near) else []
+                            for item in near.tolist():
+                                found = (index.similarity(window, item), int(first[text] - start))
+                                if found[0] >= min_similarity:
+                                    best[text, own[item]] = max(best.get((text, own[item]), (0.0, 0)), found)
                     texts_found = pa.array([t for t, _ in best], pa.int64())
                     columns = [part.column("id").take(texts_found), pa.array([names[i] for _, i in best], item_type), pa.array([s for s, _ in best.values()], pa.float64()), pa.array([-a for _, a in best.values()], pa.int32())]
                     yield pa.RecordBatch.from_arrays(columns, names=["id", "item", "similarity", "start_word"])

@@ -156,14 +156,16 @@ def label_words(model: LanguageModel, column: pa.Array) -> tuple[Words, np.ndarr
 
 
 def train(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 150) -> LanguageModel:
-    """Fit on about ``per_language`` labelled rows of each language, drawn by a hash of the id."""
+    """Fit on about ``per_language`` labelled rows of each language, drawn by a hash of the id and the text."""
     labelled = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[lang_col]: r["count"] for r in labelled.groupBy(lang_col).count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, SLOTS), np.float32), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64(F.lit("language"), id_col), F.lit(1_000_003)) / 1_000_003
+    draw = F.pmod(F.xxhash64(F.lit("language"), id_col, text_col), F.lit(1_000_003)) / 1_000_003
     rows = labelled.where(draw < share[F.col(lang_col)]).select(text_col, lang_col).limit(2 * per_language * len(counts)).collect()
+    if not rows:
+        return LanguageModel([], np.zeros((0, SLOTS), np.float32), np.zeros((0, 0)))
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 
@@ -171,7 +173,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1); columns of these names are replaced.
 
     A text that is null or has no letter gets ``und`` and score 0, as does every
-    text when the model has learned no language.
+    text when the model has learned no language.  Very long texts are read whole; an empty
+    table stays empty.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
     place = kept.index(text_col)

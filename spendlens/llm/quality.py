@@ -24,10 +24,11 @@ MIN_TEXTS = 5
 
 @dataclass
 class GradeModel:
-    """``thresholds[k]`` is the score at which grade ``k + 1`` becomes more likely than not."""
+    """``thresholds[k]`` is the score at which ``grades[k + 1]`` or more becomes more likely than not."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    grades: list[int]
 
 
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +55,8 @@ def _reach(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], grades: list[int], steps: int = 150) -> GradeModel:
-    """Maximum likelihood by Adam; grades run from 0 without a gap."""
+    """Maximum likelihood by Adam.  Only grades that occur have a threshold."""
+    known = sorted(set(grades))
     parts = []
     for at in range(0, len(texts), 256):
         text, slot, value = text_features(pa.array(texts[at : at + 256], pa.large_string()))
@@ -62,7 +64,7 @@ def fit(texts: list[str], grades: list[int], steps: int = 150) -> GradeModel:
     common = sum(np.bincount(slot, minlength=SLOTS) for _, slot, _ in parts) >= MIN_TEXTS
     text, slot, value = (np.concatenate(x) for x in zip(*[(t[common[s]], s[common[s]], v[common[s]]) for t, s, v in parts]))
     del parts
-    grade = np.array(grades)
+    grade = np.searchsorted(known, grades)
     n, top = len(grade), int(grade.max())
     share = np.array([(grade > k).mean() for k in range(top)])
     weights = np.zeros(SLOTS)
@@ -86,7 +88,7 @@ def fit(texts: list[str], grades: list[int], steps: int = 150) -> GradeModel:
         move = 0.15 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
         weights -= move[:SLOTS]
         shape -= move[SLOTS:]
-    return GradeModel(weights.astype(np.float32), np.cumsum(np.concatenate([shape[:1], np.exp(shape[1:])])))
+    return GradeModel(weights.astype(np.float32), np.cumsum(np.concatenate([shape[:1], np.exp(shape[1:])])), known)
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", max_rows: int = 8000) -> GradeModel | None:
@@ -99,8 +101,7 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
     draw = F.pmod(F.xxhash64(F.lit("quality"), id_col), F.lit(1_000_003)) / 1_000_003
     sample = rated.where(draw < max_rows / max(n, 1))
     rows = docs.select(id_col, text_col).join(sample, id_col).select(text_col, "grade").limit(2 * max_rows).collect()
-    known = sorted({r[1] for r in rows})
-    if len(known) < 2 or known != list(range(known[-1] + 1)):
+    if len({r[1] for r in rows}) < 2:
         return None
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
@@ -108,19 +109,26 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
 def grade(docs: DataFrame, model: GradeModel | None, at_least: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, expected grade, and the probability of grade ``at_least`` or more.
 
-    Null and blank texts get grade 0 and probability 0; without a model, both are null.
+    Null and blank texts get the lowest grade that was learned and probability 0; without a
+    model, both are null.  A grade above all learned ones has probability 0.  Very long texts
+    are read whole; an empty table stays empty.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if model is None:
         return source.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("expected_grade"), F.lit(None).cast("double").alias("tail_probability"))
 
+    steps = np.diff(model.grades)
+    level = int(np.searchsorted(model.grades, at_least))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 n = part.num_rows
                 text, slot, value = text_features(part.column("text"))
                 reach = _reach(np.bincount(text, model.weights[slot] * value, n), model.thresholds)
-                reach[np.bincount(text, minlength=n) == 0] = 0
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(reach.sum(axis=1)), pa.array(reach[:, at_least - 1])], names=["id", "e", "t"])
+                blank = np.bincount(text, minlength=n) == 0
+                reach[blank] = 0
+                tail = np.column_stack([~blank, reach, np.zeros(n)])[:, level].astype(float)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(model.grades[0] + reach @ steps), pa.array(tail)], names=["id", "e", "t"])
 
     return source.mapInArrow(score, f"id {dict(source.dtypes)['id']}, e double, t double").toDF(id_col, "expected_grade", "tail_probability")

@@ -8,9 +8,10 @@ fingerprint in both.  Each fingerprint is joined to its first occurrence only, s
 a passage that a third of the corpus holds makes one match per copy.  Matches are
 then extended word by word in both directions, and the later copies are deleted.
 
-The lines of the text itself, from one line break to the next, are matched as well,
-each by its own hash: one that repeats is found however short it is and whatever
-stands around it.
+The lines of the text itself, from one line break to the next, are matched as well if
+they have at least ``PROSE`` words that begin with a letter: such a line is deleted
+whatever stands around it.  Shorter ones carry meaning where they repeat, as the last
+lines of two programs do, and go only as part of a longer passage.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.storage import stored
 from spendlens.llm.words import Words, slices, span_hashes, split_words, word_hashes
 
-LINE, WINDOW = 26, 25
+LINE, WINDOW, PROSE = 26, 25, 8
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 _SLOTS = 1 << 25
 
 
@@ -55,7 +57,7 @@ def fingerprints(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def text_lines(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word, line hash, words) of every line between line breaks that has a word."""
+    """(text, word, line hash, words) of the lines between line breaks that are matched by themselves."""
     breaks = np.flatnonzero((words.data == 0x0A) | (words.data == 0x0D))
     row = np.searchsorted(breaks, words.start)
     opens = np.ones(len(row), bool)
@@ -63,6 +65,9 @@ def text_lines(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     opens[words.first[:-1][np.diff(words.first) > 0]] = True
     start = np.flatnonzero(opens)
     end = np.append(start[1:], len(row))[: len(start)]
+    letters = np.concatenate([[0], np.cumsum(_LETTER[words.data[words.start]])])
+    prose = letters[end] - letters[start] >= PROSE
+    start, end = start[prose], end[prose]
     text = np.searchsorted(words.first, start, side="right") - 1
     return text, start - words.first[text], span_hashes(hashes, start, end), end - start
 
@@ -143,10 +148,10 @@ def _marked(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated passages cut from the text, and ``removed_words``.
 
-    Passages are runs of words that span lines or begin inside them, and single lines
-    of any length.  The copy in the smallest (id, place) stays; null ids come last.  Rows that repeat
+    Passages are runs of words that span lines or begin inside them, found for sure from 50
+    words on, and single lines with at least ``PROSE`` words.  The copy in the smallest (id, place) stays; null ids come last.  Rows that repeat
     both id and text count as one document.  A whole copied text becomes empty; null
-    texts stay null.  A column already named ``removed_words`` is replaced.
+    texts stay null, and an empty table stays empty.  Very long texts are read whole.  A column already named ``removed_words`` is replaced.
     """
     columns = [c for c in docs.columns if c != "removed_words"]
     others = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in columns if c != text_col])
@@ -167,16 +172,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     matches = matches.where("size = 0").withColumn("shift", F.col("at") - F.col("from_at"))
     new = F.coalesce((F.col("at") - F.lag("at").over(pair) > LINE).cast("int"), F.lit(1))
     runs = matches.withColumn("new", new).withColumn("run", F.sum("new").over(pair)).groupBy("key", "from", "shift", "run").agg(F.min("at").alias("start"), (F.max("at") + LINE).alias("end"))
-    runs = stored(runs.select("key", "from", "start", "end", (F.col("start") - F.col("shift")).alias("from_start"), (F.col("end") - F.col("shift")).alias("from_end")), "runs")
+    runs = runs.select("key", "start", "end", F.struct("from", (F.col("start") - F.col("shift")).alias("place")).alias("left"), F.struct("from", (F.col("end") - F.col("shift")).alias("place")).alias("right"))
 
-    asked = runs.select("from", F.explode(F.array("from_start", "from_end")).alias("place")).groupBy("from").agg(F.collect_set("place").alias("places"))
+    # Runs of a text that touch become one, and only its outer ends are extended.
+    row = Window.partitionBy("key").orderBy("start", "end")
+    apart = F.coalesce((F.col("start") > F.max("end").over(row.rowsBetween(Window.unboundedPreceding, -1))).cast("int"), F.lit(1))
+    runs = runs.withColumn("apart", apart).withColumn("run", F.sum("apart").over(row)).groupBy("key", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("left", "start").alias("left"), F.max_by("right", "end").alias("right")
+    )
+    runs = stored(runs, "runs")
+
+    asked = runs.select(F.explode(F.array("left", "right")).alias("end")).groupBy("end.from").agg(F.collect_set("end.place").alias("places"))
     asked = stored(asked.withColumnRenamed("from", "key"), "places")
     around = _marked(source.select("key", "text"), asked).where("marked").join(asked, "key").select("key", "text", "places")
     around = around.mapInArrow(_surroundings, "key long, place int, before binary, after binary").groupBy("key", "place").agg(F.first("before").alias("before"), F.first("after").alias("after"))
     around = stored(around, "surroundings")
-    left = around.select(F.col("key").alias("from"), F.col("place").alias("from_start"), "before")
-    right = around.select(F.col("key").alias("from"), F.col("place").alias("from_end"), "after")
-    extended = runs.join(left, ["from", "from_start"]).join(right, ["from", "from_end"]).select("key", F.struct("start", "end", "before", "after").alias("run"))
+    left = around.select(F.struct(F.col("key").alias("from"), "place").alias("left"), "before")
+    right = around.select(F.struct(F.col("key").alias("from"), "place").alias("right"), "after")
+    extended = runs.join(left, "left").join(right, "right").select("key", F.struct("start", "end", "before", "after").alias("run"))
     extents = extended.unionByName(whole).groupBy("key").agg(F.collect_list("run").alias("runs"))
     extents = stored(extents, "extents")
     marked = _marked(source, extents)
