@@ -509,6 +509,15 @@ def tenant_refresh(spark: SparkSession, root: str, out_root: str | None = None,
     return table_summary(spark, paths)
 
 
+def layout_audit(spark: SparkSession, root: str, out_root: str | None = None, files: int = 64,
+                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cluster the card facts on store and customer alike; returns how many files a filter on either must read."""
+    from spendlens.operators.slices import cluster_table, files_to_read, read_table
+    path, keys = f"{_out_root(spark, out_root, 'clustered')}/card_txns", ["merchant_id", "customer_id"]
+    cluster_table(_pipe(spark, root, settings).tables.card_txns, path, keys, files)
+    return files_to_read(read_table(spark, path), keys)
+
+
 def history_backfill(spark: SparkSession, root: str, out_root: str | None = None, first_month: int = 202405,
                      last_month: int = REPORT_MONTH, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """First load of several months, oldest first; returns (table, rows) of the written tables."""

@@ -71,9 +71,67 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _clustered(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``df`` in files that each hold a narrow, sorted range of ``cols``, so readers can skip most of them."""
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
+def interleaved_ranks(df: DataFrame, cols: list[str], bits: int = 6, sample_rows: int = 20_000) -> Column:
+    """A Z-order key: the bits of each column's range rank in turn, so that near keys are near in every column.
+
+    A rank tells between which of ``2**bits - 1`` boundaries a value lies.  They split a sample
+    of about ``sample_rows`` rows evenly; a value that fills several ranges takes the first.
+    NULL has rank zero.
+    """
+    share = min(1.0, sample_rows / max(df.count(), 1))
+    rows = df.select(*cols).sample(share, seed=3).limit(2 * sample_rows).collect()
+    key = F.lit(0).cast("long")
+    for at, name in enumerate(cols):
+        values = sorted(r[at] for r in rows if r[at] is not None)
+        bounds = sorted({values[i * len(values) >> bits] for i in range(1, 1 << bits)}) if values else []
+        if bounds:
+            bounds = F.array(*[F.lit(b) for b in bounds]).cast(f"array<{dict(df.dtypes)[name]}>")
+            value = F.col(name)
+            rank = F.when(value.isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b < value))).cast("long")
+            for bit in range(bits):
+                key = key + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(cols) + len(cols) - 1 - at)
+    return key
+
+
+def _clustered(df: DataFrame, cols: list[str], first: list[str] | None = None, files: int | None = None) -> DataFrame:
+    """``df`` in files that each hold a narrow range of every column in ``cols``, so readers can skip most of them.
+
+    ``first`` are columns that files are split by before, as a table's partition column.
+    """
+    first = first or []
+    if not cols:
+        return df.repartitionByRange(*first) if first else df
+    if len(cols) == 1:
+        keys = [*first, *cols]
+        return (df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+    keyed = df.withColumn("_z", interleaved_ranks(df, cols))
+    # The columns themselves part rows that share a key, as those of one busy store do.
+    keys = [*first, "_z", *cols]
+    placed = keyed.repartitionByRange(files, *keys) if files else keyed.repartitionByRange(*keys)
+    return placed.sortWithinPartitions(*keys).drop("_z")
+
+
+def cluster_table(df: DataFrame, path: str, cluster_cols: list[str], files: int) -> None:
+    """Write ``df`` as a new table of about ``files`` files, clustered on all of ``cluster_cols`` alike."""
+    _clustered(df, cluster_cols, files=files).write.parquet(path)
+
+
+def files_to_read(table: DataFrame, cols: list[str]) -> DataFrame:
+    """How well a stored table is clustered: per column, its ``files`` and the mean number that a filter on one value reads.
+
+    A reader skips files whose smallest and largest value of the column don't enclose the one
+    asked for.  The mean is over the column's distinct values; NULLs are left out.
+    """
+    files = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)])
+    out = None
+    for c in cols:
+        # One row, read as a value: the sorted bounds of all files.
+        lows, highs = (files.agg(F.sort_array(F.collect_list(f"{m}_{c}"))).scalar() for m in ("min", "max"))
+        values = table.select(F.col(c).alias("v")).where("v is not null").distinct().select("v", lows.alias("lows"), highs.alias("highs"))
+        read = F.size(F.filter("lows", lambda x: x <= F.col("v"))) - F.size(F.filter("highs", lambda x: x < F.col("v")))
+        part = values.agg(F.lit(c).alias("key_column"), files.agg(F.count("*")).scalar().alias("files"), F.avg(read).alias("files_read"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def overwrite_table(df: DataFrame, path: str, cluster_cols: list[str] | None = None) -> None:
@@ -131,7 +189,7 @@ def replace_slice(new_rows: DataFrame, path: str, partition_col: str, partition_
         stage = stage.select(*[c for c in staged.columns if c != "_new_row"])
         present = {r[0] for r in stage.select(partition_col).distinct().collect()}
         # A range over the partition column first: about one file per task, not one per task and partition.
-        (_clustered(stage, [partition_col, *(cluster_cols or [])]).write.mode("overwrite")
+        (_clustered(stage, cluster_cols or [], [partition_col]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
         if old is not None:
             blank_partitions(old, path, partition_col, set(partition_values) - present)
@@ -145,9 +203,8 @@ def compact_slice(spark: SparkSession, path: str, partition_col: str, value, clu
                   rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite one partition into fewer files, range-clustered and sorted on ``cluster_cols``.
 
-    Rows are unchanged (same multiset).  Range partitioning on the keys gives
-    each file a narrow key range, so Parquet min/max statistics let readers
-    skip files and row groups on those keys.  Other partitions are untouched.
+    Rows are unchanged (same multiset).  Each file holds a narrow range of every
+    key, so Parquet min/max statistics let readers skip files on any of them.  Other partitions are untouched.
     """
     table = spark.read.parquet(path)
     part = table.where(F.col(partition_col) == F.lit(value))
@@ -155,7 +212,7 @@ def compact_slice(spark: SparkSession, path: str, partition_col: str, value, clu
     files = max(1, -(-rows // rows_per_file))
     stage_path = new_scratch_path(spark, "compact")
     try:
-        (part.repartitionByRange(files, *cluster_cols).sortWithinPartitions(*cluster_cols)
+        (_clustered(part, cluster_cols, files=files)
          .write.mode("overwrite").partitionBy(partition_col).parquet(stage_path))
         staged = spark.read.parquet(stage_path).select(*table.columns)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

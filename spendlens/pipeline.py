@@ -17,10 +17,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.periods import (DayRange, month_first_day, month_last_day, months_between_keys,
-                                         shift_month_key)
+from spendlens.functions.periods import (DayRange, month_first_day, month_key, month_last_day, months_between_keys,
+                                         shift_day_key, shift_month_key)
 from spendlens.functions.columns import joined_labels
 from spendlens.operators.joins import broadcast_checked
+from spendlens.operators.slices import read_table
 from spendlens.plans import profiles as prof
 from spendlens.plans.volumes import sector_volumes
 from spendlens.settings import DEFAULT_SETTINGS, Settings
@@ -29,15 +30,50 @@ from spendlens.sources.tables import Tables
 
 class Pipeline:
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
-                 materialize: bool = False, tenant: str | None = None):
-        """``tenant`` limits the tenant layer and the competitors to one tenant; market data is never limited."""
+                 materialize: bool = False, tenant: str | None = None, history: str | None = None,
+                 run: DayRange | None = None):
+        """``tenant`` limits the tenant layer and the competitors to one tenant; market data is never limited.
+
+        ``history`` is a folder of output tables that earlier runs wrote.  Monthly volumes, tenants' daily
+        counts and yearly rankings found there are read instead of the card facts they were made from,
+        except for the months of ``run``, which may have changed.
+        """
         self.spark = spark
         self.root = root
         self.settings = settings
         self.tables = Tables(spark, root)
         self.materialize = materialize
         self.tenant = tenant
+        self.history = history
+        self.run_months = set(run.months()) if run else set()
         self._memo: dict[tuple, DataFrame] = {}
+        self._stored: dict[str, tuple[DataFrame | None, set[int]]] = {}
+
+    def stored(self, name: str, partition_col: str) -> tuple[DataFrame | None, set[int]]:
+        """An earlier run's table and its partitions with rows, without the months of this run."""
+        if name not in self._stored:
+            table = read_table(self.spark, f"{self.history}/{name}") if self.history else None
+            values = set() if table is None else {r[0] for r in table.select(partition_col).distinct().collect()}
+            self._stored[name] = table, values - self.run_months
+        return self._stored[name]
+
+    def by_month(self, name: str, first_month: int, last_month: int, build) -> DataFrame:
+        """Rows of the months, from the stored table where it has them, else from ``build(first, last)``."""
+        table, known = self.stored(name, "par_ym")
+        known = known & set(months_between_keys(first_month, last_month))
+        parts = [table.where(F.col("par_ym").isin(*known))] if known else []
+        missing: list[list[int]] = []
+        for m in months_between_keys(first_month, last_month):
+            if m not in known:
+                if missing and shift_month_key(missing[-1][-1], 1) == m:
+                    missing[-1].append(m)
+                else:
+                    missing.append([m])
+        parts += [build(span[0], span[-1]) for span in missing]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def _once(self, key: tuple, build) -> DataFrame:
         if key not in self._memo:
@@ -88,10 +124,12 @@ class Pipeline:
 
     def volumes(self, first_month: int, last_month: int) -> DataFrame:
         t = self.tables
-        rng = DayRange(month_first_day(first_month), month_last_day(last_month))
+
+        def build(first: int, last: int) -> DataFrame:
+            rng = DayRange(month_first_day(first), month_last_day(last))
+            return sector_volumes(t.card_txns, t.merchant_stores, t.mcc_categories, rng, self.settings)
         return self._once(("volumes", first_month, last_month),
-                          lambda: sector_volumes(t.card_txns, t.merchant_stores, t.mcc_categories, rng,
-                                                 self.settings))
+                          lambda: self.by_month("customer_sector_volumes", first_month, last_month, build))
 
     def lookback_volumes(self, months: list[int], lookback: int) -> DataFrame:
         return self.volumes(shift_month_key(min(months), -lookback), max(months))
@@ -172,8 +210,19 @@ class Pipeline:
 
     def daily_activity(self, rng: DayRange) -> DataFrame:
         from spendlens.plans.activity import daily_activity
+        first = shift_day_key(rng.start, -self.settings.activity_lookback_months)
         return self._once(("daily_activity", rng), lambda: daily_activity(
-            self.tables.card_txns, self.small(self.tenant_stores(), "tenant_stores"), rng, self.settings))
+            self.tenant_counts(first // 100, rng.last_month), rng, self.settings))
+
+    def tenant_counts(self, first_month: int, last_month: int) -> DataFrame:
+        """What each customer bought at a tenant on each day of whole months."""
+        from spendlens.plans.activity import tenant_day_counts
+
+        def build(first: int, last: int) -> DataFrame:
+            counts = tenant_day_counts(self.tables.card_txns, self.small(self.tenant_stores(), "tenant_stores"),
+                                       month_first_day(first), month_last_day(last))
+            return counts.withColumn("par_ym", month_key(F.col("day")))
+        return self._own(self.by_month("tenant_day_counts", first_month, last_month, build))
 
     # Tenant layer --------------------------------------------------------------
 
@@ -231,12 +280,18 @@ class Pipeline:
 
     # Competition -----------------------------------------------------------------
 
-    def ranking(self, year: int) -> DataFrame:
-        from spendlens.plans.competition import domestic_store_retailers, retailer_ranking
+    def ranking(self, year: int, again: bool = False) -> DataFrame:
+        """The year's ranking, as stored unless ``again``."""
+        from spendlens.plans.competition import RANKING_COLUMNS, domestic_store_retailers, retailer_ranking
         t = self.tables
-        return self._once(("ranking", year), lambda: retailer_ranking(
-            t.card_txns, domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories,
-                                                  self.settings), year, self.settings))
+
+        def build() -> DataFrame:
+            table, years = self.stored("mcc_top_competitors", "year")
+            if year in years and not again:
+                return table.where(F.col("year") == year).select(*RANKING_COLUMNS)
+            stores = domestic_store_retailers(t.merchant_stores, t.retailer_info, t.mcc_categories, self.settings)
+            return retailer_ranking(t.card_txns, stores, year, self.settings)
+        return self._once(("ranking", year), build)
 
     def position_matches(self, year: int) -> DataFrame:
         from spendlens.plans.competition import market_position_matches

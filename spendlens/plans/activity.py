@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import has_membership
-from spendlens.functions.periods import DayRange, day_spine, shift_day_key
+from spendlens.functions.periods import DayRange, date_key, day_spine, key_date, key_to_date
 from spendlens.operators.joins import day_lookback_pairs
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 
 
-def daily_activity(txns: DataFrame, tenant_stores: DataFrame, rng: DayRange,
-                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def tenant_day_counts(txns: DataFrame, tenant_stores: DataFrame, first: int, last: int) -> DataFrame:
+    """(merchant_user_id, customer_id, day, transactions): what each customer bought at a tenant on a day."""
+    facts = (txns.where(F.col("par_dt").between(first, last))
+             .select("merchant_id", "customer_id", "number_of_transactions", "par_dt"))
+    return (facts.join(tenant_stores, facts["merchant_id"] == tenant_stores["merchantid"])
+            .groupBy("merchant_user_id", "customer_id", F.col("par_dt").alias("day"))
+            .agg(F.coalesce(F.sum("number_of_transactions"), F.lit(0)).alias("transactions")))
+
+
+def daily_activity(counts: DataFrame, rng: DayRange, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """For each day d of the range, tenant and customer seen in [d - 6 months, d]: frequency label.
 
     A customer is ``frequent`` when its transaction count in the window is
     strictly above the tenant's mean per distinct customer (the NULL customer
     adds to the total but not to the customer count), else ``less_frequent``.
 
-    Facts are first summed per tenant, customer and day; each daily sum is
-    then assigned to every report day whose window covers it through an
-    equi-join on a small (report day, source day) spine, instead of a range
-    join.  The tenant threshold is an aggregate joined back, so a tenant with
-    millions of customers is never one window partition.
+    ``counts`` holds daily sums (``tenant_day_counts``).  Each enters the window on one
+    report day and leaves it on another, so it becomes two changes, and the window's
+    totals are running sums of a customer's changes, at most one per report day.  The
+    tenant threshold is an aggregate joined back, so a tenant with millions of customers
+    is never one window partition.
     """
-    months = settings.activity_lookback_months
-    first = shift_day_key(rng.start, -months)
-    facts = (txns.where(F.col("par_dt").between(first, rng.end))
-             .select("merchant_id", "customer_id", "number_of_transactions", "par_dt"))
-    daily = (facts.join(tenant_stores, facts["merchant_id"] == tenant_stores["merchantid"])
-             .groupBy("merchant_user_id", "customer_id", F.col("par_dt").alias("src_dt"))
-             .agg(F.sum("number_of_transactions").alias("c")))
-    pairs = F.broadcast(day_lookback_pairs(day_spine(txns.sparkSession, rng), months))
-    window = (daily.join(pairs, "src_dt")
-              .groupBy("par_dt", "merchant_user_id", "customer_id")
-              .agg(F.sum("c").alias("c")))
+    spine = day_lookback_pairs(day_spine(counts.sparkSession, rng), settings.activity_lookback_months)
+    after = F.date_add(key_date(F.max("par_dt")), 1)
+    bounds = spine.groupBy(F.col("src_dt").alias("day")).agg(key_date(F.min("par_dt")).alias("enters"), after.alias("leaves"))
+    changes = F.explode(F.array(F.struct(F.col("enters").alias("on"), F.col("transactions").alias("c"), F.lit(1).alias("days")),
+                                F.struct(F.col("leaves").alias("on"), (-F.col("transactions")).alias("c"), F.lit(-1).alias("days"))))
+    changes = (counts.join(F.broadcast(bounds), "day").select("merchant_user_id", "customer_id", changes.alias("e"))
+               .groupBy("merchant_user_id", "customer_id", "e.on").agg(F.sum("e.c").alias("c"), F.sum("e.days").alias("days")))
+    so_far = Window.partitionBy("merchant_user_id", "customer_id").orderBy("on")
+    end = F.date_add(F.lit(key_to_date(rng.end)), 1)
+    totals = changes.select("merchant_user_id", "customer_id", "on", F.lead("on", 1).over(so_far).alias("next"),
+                            F.sum("c").over(so_far).alias("c"), F.sum("days").over(so_far).alias("days"))
+    held = F.explode(F.sequence("on", F.date_sub(F.coalesce("next", end), 1)))
+    window = (totals.where((F.col("days") > 0) & (F.col("on") < end))
+              .select("merchant_user_id", "customer_id", "c", held.alias("held"))
+              .select("merchant_user_id", "customer_id", "c", date_key(F.col("held")).alias("par_dt")))
     thresholds = (window.groupBy("par_dt", "merchant_user_id")
                   .agg(F.sum("c").alias("total"), F.count("customer_id").alias("customers"))
                   .where(F.col("customers") > 0))

@@ -15,17 +15,23 @@ year slices, optionally one tenant) or ``overwrite_table`` (snapshots):
 A one-tenant run reads only that tenant's stores, rewrites only its rows of the
 tenant tables and leaves the shared tables as they are.  Every table is written
 in files clustered on its keys (``OUTPUT_TABLES``).
+
+Card facts are read only for the months of the run.  Earlier months come from the volumes
+and the tenants' daily counts that earlier runs stored, and last year's ranking from its
+table; what is missing there is computed from the facts.  Facts that arrive late for a past
+month therefore count once that month is refreshed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.periods import DayRange, months_between_keys, shift_month_key
-from spendlens.operators.slices import overwrite_table, read_table, replace_slice
+from spendlens.operators.slices import overwrite_table, replace_slice
 from spendlens.pipeline import Pipeline
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 from spendlens.sources.schemas import OUTPUT_TABLES
@@ -42,8 +48,8 @@ def _only(df: DataFrame, tenant: str | None) -> DataFrame:
 def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, end: int,
             tenant: str | None = None, analytical: bool = True, insights: bool = True,
             snapshots: bool = False, as_of: dt.datetime | None = None,
-            settings: Settings = DEFAULT_SETTINGS) -> dict[str, str]:
-    """Recompute and write the slices of ``start``..``end``; returns table name -> path."""
+            settings: Settings = DEFAULT_SETTINGS, only: set[str] | None = None) -> dict[str, str]:
+    """Recompute and write the slices of ``start``..``end``, of all tables or ``only`` some; returns table name -> path."""
     from spendlens.jobs import activity_snapshot, contactable_customers
     from spendlens.plans.competition import competition_statistics, market_position
     from spendlens.plans.lookups import category_hierarchy, filter_catalog, loyalty_store_flags
@@ -52,16 +58,17 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
 
     # One run reads each intermediate (volumes, interests, segments, market and tenant facts) several
     # times, so the pipeline keeps them persisted until the run ends.
-    p = Pipeline(spark, root, settings, materialize=True, tenant=tenant)
-    t = p.tables
     rng = DayRange.of(start, end)
     days, months, year = rng.days(), rng.months(), rng.end // 10000 - 1
     out = out_root.rstrip("/")
+    p = Pipeline(spark, root, settings, materialize=True, tenant=tenant, history=out, run=rng)
+    t = p.tables
     paths: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame, part: str, values: list, scope: Column = F.lit(True)) -> None:
-        paths[name] = f"{out}/{name}"
-        replace_slice(df, paths[name], part, values, scope, OUTPUT_TABLES[name][1])
+    def put(name: str, rows: Callable[[], DataFrame], part: str, values: list, scope: Column = F.lit(True)) -> None:
+        if only is None or name in only:
+            paths[name] = f"{out}/{name}"
+            replace_slice(rows(), paths[name], part, values, scope, OUTPUT_TABLES[name][1])
 
     def whole(name: str, df: DataFrame) -> None:
         paths[name] = f"{out}/{name}"
@@ -72,29 +79,29 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
         scope = day_scope & _tenant_scope(tenant)
         if analytical:
             if tenant is None:
-                put("customer_sector_volumes", p.volumes(rng.first_month, rng.last_month), "par_ym", months)
-                put("cards_customer_characteristics", p.profiles(months), "par_ym", months)
-                put("customer_sector_characteristics", p.segments(months), "par_ym", months)
-                put("merchant_all_statistics", p.market(rng), "par_dt", days)
-                put("merchant_all_statistics_interests", p.market_interests(rng), "par_dt", days)
-                existing = read_table(spark, f"{out}/mcc_top_competitors")
-                has_year = existing is not None and existing.where(F.col("year") == year).limit(1).count() > 0
-                if rng.start % 10000 == 101 or not has_year:
-                    put("mcc_top_competitors", p.ranking(year), "year", [year])
-            put("customer_activity_insights", p.daily_activity(rng), "par_dt", days, scope)
-            put("merchant_insights_customer_interests", p.tenant_interests(rng), "par_dt", days, scope)
-            put("merchant_insights_customer", p.tenant_transactions(rng), "par_dt", days, scope)
+                put("customer_sector_volumes", lambda: p.volumes(rng.first_month, rng.last_month), "par_ym", months)
+                put("cards_customer_characteristics", lambda: p.profiles(months), "par_ym", months)
+                put("customer_sector_characteristics", lambda: p.segments(months), "par_ym", months)
+                put("merchant_all_statistics", lambda: p.market(rng), "par_dt", days)
+                put("merchant_all_statistics_interests", lambda: p.market_interests(rng), "par_dt", days)
+                new_year = rng.start % 10000 == 101
+                if new_year or year not in p.stored("mcc_top_competitors", "year")[1]:
+                    put("mcc_top_competitors", lambda: p.ranking(year, again=new_year), "year", [year])
+                put("tenant_day_counts", lambda: p.tenant_counts(rng.first_month, rng.last_month), "par_ym", months)
+            put("customer_activity_insights", lambda: p.daily_activity(rng), "par_dt", days, scope)
+            put("merchant_insights_customer_interests", lambda: p.tenant_interests(rng), "par_dt", days, scope)
+            put("merchant_insights_customer", lambda: p.tenant_transactions(rng), "par_dt", days, scope)
         if insights:
             tag = F.col("statistics_type")
             analytics = tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng))
-            put("statistics_raw", analytics, "par_dt", days, scope & (tag == "analytics"))
+            put("statistics_raw", lambda: analytics, "par_dt", days, scope & (tag == "analytics"))
             competition = competition_statistics(p.market(rng), p.market_interests(rng),
                                                  p.competitor_stores(rng, year), settings)
-            put("statistics_raw", competition, "par_dt", days, scope & (tag == "competition"))
-            put("analytics_conversion_rate", promotion_converters(p.matches(rng)), "par_dt", days, scope)
+            put("statistics_raw", lambda: competition, "par_dt", days, scope & (tag == "competition"))
+            put("analytics_conversion_rate", lambda: promotion_converters(p.matches(rng)), "par_dt", days, scope)
         if snapshots:
             audience = _only(promotion_audience(t.promotions, t.promotion_customers), tenant)
-            put("analytics_conversion_rate", audience, "par_dt", [-1], _tenant_scope(tenant))
+            put("analytics_conversion_rate", lambda: audience, "par_dt", [-1], _tenant_scope(tenant))
             if tenant is None:
                 whole("analytics_total_reach", promotion_reach(t.promotions, t.promotion_customers))
                 whole("mcc_hierarchy", category_hierarchy(t.mcc_categories))
@@ -109,29 +116,35 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
     return paths
 
 
+def store_history(spark: SparkSession, root: str, out_root: str, before_month: int,
+                  settings: Settings = DEFAULT_SETTINGS) -> dict[str, str]:
+    """Store what refreshing ``before_month`` and later months needs of earlier card facts, which may then be archived.
+
+    These are the monthly volumes and tenants' daily counts of the months that its lookbacks
+    cover.  Each later refresh adds its own months.  (The yearly ranking needs last year's
+    facts once, when it is first made.)
+    """
+    p = Pipeline(spark, root, settings)
+    out, last = out_root.rstrip("/"), shift_month_key(before_month, -1)
+    needed = {"customer_sector_volumes": (p.volumes, max(settings.interest_lookback_months, settings.spend_lookback_months, settings.channel_lookback_months)),
+              "tenant_day_counts": (p.tenant_counts, settings.activity_lookback_months)}
+    for name, (rows, lookback) in needed.items():
+        first = shift_month_key(before_month, -lookback)
+        replace_slice(rows(first, last), f"{out}/{name}", "par_ym", months_between_keys(first, last), F.lit(True), OUTPUT_TABLES[name][1])
+    return {name: f"{out}/{name}" for name in needed}
+
+
 def backfill(spark: SparkSession, root: str, out_root: str, first_month: int, last_month: int,
              settings: Settings = DEFAULT_SETTINGS) -> dict[str, str]:
     """First load or backfill of whole months, oldest first.
 
-    Volumes are written for the months and the twelve before them, then
-    profiles and segments for every month at once (each month reads its own
-    twelve preceding months through the lookback join), then the day-level
-    layers month by month.
+    What the first month needs of earlier facts is stored before it; every later month then
+    reads the volumes and daily counts that the months before it stored.
     """
-    p = Pipeline(spark, root, settings)
-    out = out_root.rstrip("/")
-    months = months_between_keys(first_month, last_month)
-    history = months_between_keys(shift_month_key(first_month, -settings.interest_lookback_months), last_month)
-    paths = {n: f"{out}/{n}" for n in ["customer_sector_volumes", "cards_customer_characteristics",
-                                       "customer_sector_characteristics"]}
-    replace_slice(p.volumes(history[0], history[-1]), paths["customer_sector_volumes"], "par_ym", history,
-                  F.lit(True))
-    replace_slice(p.profiles(months), paths["cards_customer_characteristics"], "par_ym", months, F.lit(True))
-    replace_slice(p.segments(months), paths["customer_sector_characteristics"], "par_ym", months, F.lit(True))
-    for m in months:
+    paths = store_history(spark, root, out_root, first_month, settings)
+    for m in months_between_keys(first_month, last_month):
         rng = DayRange.of(m * 100 + 1, m * 100 + 31)
-        paths.update(refresh(spark, root, out_root, rng.start, rng.end, analytical=True, insights=True,
-                             snapshots=False, settings=settings))
+        paths.update(refresh(spark, root, out_root, rng.start, rng.end, settings=settings))
     return paths
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from support import data_dir
 from spendlens.operators.slices import new_scratch_path
-from spendlens.plans.refresh import refresh
+from spendlens import jobs
+from spendlens.pipeline import Pipeline
+from spendlens.plans.refresh import refresh, store_history
+from spendlens.plans.tenants import TENANT_TXN_COLUMNS
 
 TENANT_TABLES = ["customer_activity_insights", "merchant_insights_customer", "merchant_insights_customer_interests",
                  "statistics_raw", "analytics_conversion_rate"]
@@ -36,3 +39,21 @@ def test_tenant_rerun_keeps_everything_else(spark):
     for name in TENANT_TABLES:
         assert _bag(spark, paths[name], others) == before[name] - mine[name], name
         assert _bag(spark, paths[name], tenant) == mine[name], name
+
+
+def test_refresh_needs_only_its_own_months_facts(spark):
+    root, out, archived = data_dir("sf0.001"), new_scratch_path(spark, "test-history"), new_scratch_path(spark, "test-archived")
+    wanted = collections.Counter(tuple(r) for r in jobs.tenant_transactions(spark, root).collect())
+    store_history(spark, root, out, 202406)
+    t = Pipeline(spark, root).tables
+    for name in ("merchant_stores", "cardholders", "postal_codes", "mcc_categories", "promotions", "promotion_customers", "loyalty_txns"):
+        t.read(name).write.parquet(f"{archived}/{name}.parquet")
+    # Facts of earlier months are gone but for one made-up row, which must not count.
+    june = t.card_txns.where("par_dt between 20240601 and 20240630")
+    june.unionByName(june.limit(1).withColumn("par_dt", F.lit(20240501))).write.parquet(f"{archived}/card_txns.parquet")
+    only = {"customer_sector_volumes", "tenant_day_counts", "merchant_insights_customer"}
+    for _ in range(2):
+        written = refresh(spark, archived, out, 20240601, 20240630, insights=False, only=only)
+        got = spark.read.parquet(written["merchant_insights_customer"]).select(*TENANT_TXN_COLUMNS)
+        assert collections.Counter(tuple(r) for r in got.collect()) == wanted
+    assert {r[0] for r in spark.read.parquet(written["tenant_day_counts"]).select("par_ym").distinct().collect()} == {202312, *range(202401, 202407)}

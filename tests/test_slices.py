@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_bag
-from spendlens.operators.slices import compact_slice, new_scratch_path, replace_slice
+from spendlens.operators.slices import cluster_table, compact_slice, files_to_read, new_scratch_path, replace_slice
 
 SCHEMA = "merchant_user_id string, customer_id string, activity string, par_dt int"
 
@@ -51,3 +53,21 @@ def test_compact_slice_keeps_rows(spark):
     assert_same_bag(out.select(*df.columns).collect(), rows, "compacted")
     files = spark.read.parquet(path).where("par_ym = 202406").select(F.input_file_name()).distinct().count()
     assert files == 1
+
+
+def test_a_filter_on_any_cluster_column_skips_most_files(spark):
+    path = new_scratch_path(spark, "test-cluster")
+    rng = random.Random(5)
+    # One store has a third of the rows, and some rows have no customer.
+    rows = [(f"s{0 if i % 3 == 0 else rng.randrange(200):03}", None if i % 50 == 0 else f"c{rng.randrange(900):03}", rng.randrange(1000)) for i in range(20_000)]
+    cluster_table(spark.createDataFrame(rows, "store string, customer string, day int"), path, ["store", "customer", "day"], 64)
+    table = spark.read.parquet(path)
+    assert_same_bag(table.collect(), rows, "clustered")
+    files = [r for r in table.groupBy(F.input_file_name()).agg(F.min("store"), F.max("store"), F.min("customer"), F.max("customer"), F.min("day"), F.max("day"), F.count("*")).collect()]
+    assert len(files) >= 16 and max(r[7] for r in files) < len(rows) / 4
+    got = {r.key_column: r for r in files_to_read(table, ["store", "customer", "day"]).collect()}
+    for i, name in enumerate(["store", "customer", "day"]):
+        values = {r[i] for r in rows} - {None}
+        read = sum(f[1 + 2 * i] <= v <= f[2 + 2 * i] for f in files for v in values) / len(values)
+        assert got[name].files == len(files) and abs(got[name].files_read - read) < 1e-9
+        assert read <= 0.5 * len(files), name
