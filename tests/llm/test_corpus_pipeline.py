@@ -23,3 +23,18 @@ def test_rows_are_dropped_by_row_not_by_id(spark, tmp_path):
     for step in (corpus_pipeline.known_language, corpus_pipeline.one_of_each, corpus_pipeline.without_benchmarks):
         docs = stored(step(spark, docs, str(tmp_path)), "step")
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, copied), (2, clean), (3, other), (4, last)])
+
+
+def test_copies_with_small_changes_go_whole(spark):
+    rng = np.random.default_rng(6)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    text = [word() for _ in range(300)]
+    # Each copy differs in three places.
+    copies = [" ".join(w if i not in rng.integers(0, 300, 3) else word() for i, w in enumerate(text)) for _ in range(80)]
+    other = " ".join(word() for _ in range(60))
+    rows = list(enumerate([*copies, other, f"{other} {' '.join(text[:60])} {' '.join(text[::-1])}", None, ""]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "length(text) n_chars")
+    got = {r.doc_id: r for r in corpus_pipeline.first_passages(spark, docs, "").collect()}
+    # A few copies that differ in many places keep over three tenths of their words.
+    assert {0, 80, 81} <= set(got) and len(got) <= 12 and got[81].n_chars == len(got[81].text)
+    assert corpus_pipeline.first_passages(spark, docs.limit(0), "").collect() == []
