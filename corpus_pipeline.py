@@ -38,9 +38,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Texts without passages that an earlier document holds; documents left without words go."""
-    cut = repeated_lines.remove_repeats(in_small_batches(docs))
-    left = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
+    """Texts without passages that an earlier document holds.
+
+    Documents that lose over seven tenths of their text are copies with small changes: they
+    go whole, so that no scraps of them stay.
+    """
+    cut = repeated_lines.remove_repeats(in_small_batches(docs).withColumn("length_before", F.length("text")))
+    left = cut.where((F.col("removed_words") == 0) | (F.length(F.trim("text")) > 0.3 * F.col("length_before")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
