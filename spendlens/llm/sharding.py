@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.storage import stored
 
+# Spark adds the partition's number to a seed: nearer seeds would repeat one partition's numbers in the next.
+_APART = 1 << 40
+
 
 def hypergeometric(good: int, bad: int, drawn: int, rng: np.random.Generator) -> int:
     """How many of ``drawn`` items are good; populations of any size.
@@ -61,7 +64,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11, block_rows
     spark = rows.sparkSession
     kept = [F.col(c) for c in rows.columns if c not in ("shard", "slot")]
     drawn = stored(
-        rows.select(F.struct(*kept).alias("row"), F.spark_partition_id().alias("source"), F.rand(seed).alias("leave"), F.rand(seed + 1).alias("arrive")), "shuffle"
+        rows.select(F.struct(*kept).alias("row"), F.spark_partition_id().alias("source"), F.rand(seed).alias("leave"), F.rand(seed + _APART).alias("arrive")), "shuffle"
     )
     counts = drawn.groupBy("source").count().orderBy("source").collect()
     matrix = communication_matrix([r["count"] for r in counts], shards, seed)
