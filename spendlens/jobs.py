@@ -158,10 +158,8 @@ def competitor_stores(spark: SparkSession, root: str, start: int = RUN_START, en
 def competition_statistics(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,
                            settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The competitor benchmark's 'competition' rows in the statistics layout."""
-    from spendlens.plans.competition import competition_statistics as stats
-    p = _pipe(spark, root, settings)
     rng = _range(start, end)
-    return stats(p.market(rng), p.market_interests(rng), p.competitor_stores(rng, rng.end // 10000 - 1), settings)
+    return _pipe(spark, root, settings).competition_statistics(rng, rng.end // 10000 - 1)
 
 
 def promotion_matches(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END,

@@ -63,14 +63,36 @@ def day_lookback_pairs(report_days: DataFrame, months_back: int,
             .select(report_col, F.date_format("_src", "yyyyMMdd").cast("int").alias(source_col)))
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond: Column, key: str) -> DataFrame:
-    """Left join in which rows whose ``key`` is NULL bypass the shuffle.
+def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, on: dict[str, str], nullable: str,
+                                  extra: Column | None = None) -> DataFrame:
+    """Left join on ``on`` (left column: right column) in which rows without ``nullable`` spread over all tasks.
+
+    A NULL key never matches, yet a shuffle join sends every such row to the
+    one task that owns the NULL hash.  Here a hash of the row stands in for the
+    missing text key, and the condition still asks for a real one, so the left
+    side is read and shuffled once and no task gets all of them.  Keys that are
+    hot but not NULL are split by Spark's skew join, which may cut the left
+    side of a left join.  ``extra`` is a further condition.
+    """
+    hashed = [left[c] for c, kind in left.dtypes if "map<" not in kind]
+    cond = left[nullable].isNotNull()
+    for mine, other in on.items():
+        key = left[mine]
+        if mine == nullable:
+            key = F.coalesce(key, F.xxhash64(*hashed).cast("string"))
+        cond = cond & (key == right[other])
+    return left.join(right, cond if extra is None else cond & extra, "left")
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a plan's size, from file sizes and columns read; runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_bounded(df: DataFrame, bound: DataFrame, max_bytes: int) -> DataFrame:
+    """Broadcast ``df``, which has no more rows than ``bound``, if ``bound`` takes at most ``max_bytes``.
 
-    A NULL key never matches, yet a shuffle join would still send every such
-    row to the one task that owns the NULL hash.  Those rows are set aside and
-    added back with NULL right-side columns, so a feed where most rows lack the
-    key stays balanced.
+    Beyond that Spark plans the join from the sizes it meets.  Use it where
+    ``df`` is costly to compute, since nothing is run to check its size.
     """
-    known = left.where(F.col(key).isNotNull()).join(right, cond, "left")
-    unknown = left.where(F.col(key).isNull())
-    return known.unionByName(unknown, allowMissingColumns=True)
+    return F.broadcast(df) if stored_bytes(bound) <= max_bytes else df

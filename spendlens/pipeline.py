@@ -311,6 +311,15 @@ class Pipeline:
         return self._once(("comp_stores", rng, year), lambda: competitor_stores(
             self.competitor_selection(year), t.merchant_stores, t.retailer_info, t.card_txns, rng, self.settings))
 
+    def competition_statistics(self, rng: DayRange, year: int) -> DataFrame:
+        from spendlens.plans.competition import competition_statistics, competitor_groups
+        from spendlens.plans.market import customer_side, store_hyper_categories
+        t, months = self.tables, self.months_of(rng)
+        groups = competitor_groups(self.competitor_stores(rng, year),
+                                   store_hyper_categories(t.merchant_stores, t.mcc_categories), self.store_retailers())
+        return competition_statistics(self.facts(rng), customer_side(self.geography, self.interest_lists(months)),
+                                      self.segments(months), groups, t.merchant_stores, self.settings)
+
     # Narrow forms used by the activity snapshot ----------------------------------
 
     def market_activity_facts(self, first_day: int) -> DataFrame:

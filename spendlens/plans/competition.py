@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import strip_prefix
-from spendlens.functions.periods import DayRange
-from spendlens.operators.joins import broadcast_checked
+from spendlens.functions.columns import age_band, or_default, strip_prefix
+from spendlens.functions.periods import DayRange, month_key
+from spendlens.operators.joins import broadcast_bounded, broadcast_checked
 from spendlens.plans.tenants import STATISTICS_COLUMNS
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 
@@ -126,36 +126,94 @@ def competitor_stores(selection: DataFrame, stores: DataFrame, retailers: DataFr
     return cand.select("merchant_user_id", F.col("merchantid").alias("comp_merchant_id"), "total").distinct()
 
 
-GROUP_COLUMNS = ["customer_id", "gender", "home_location", "home_municipality", "home_regional_unit", "home_region",
-                 "work_location", "work_municipality", "work_regional_unit", "work_region", "age_group", "age",
-                 "occupation", "segment", "shopping_interests", "ecommerce_ind", "card_type"]
+CUSTOMER_COLUMNS = ["gender", "home_location", "home_municipality", "home_regional_unit", "home_region",
+                    "work_location", "work_municipality", "work_regional_unit", "work_region", "age", "occupation",
+                    "segment"]
 
 
-def competition_statistics(market: DataFrame, market_interests: DataFrame, comp_stores: DataFrame,
-                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def competitor_groups(comp_stores: DataFrame, store_hcs: DataFrame, store_retailers: DataFrame) -> DataFrame:
+    """Competitor stores in groups that share their tenants and hyper-categories.
+
+    One row per store: ``comp_merchant_id``, ``group_id`` (the group's first
+    store), ``tenants`` (tenant and size of its competitor list),
+    ``hyper_categories`` and ``copies``, the retailer rows that each of its
+    facts counts for.
+    """
+    tenants = (comp_stores.groupBy("comp_merchant_id")
+               .agg(F.sort_array(F.collect_set(F.struct("merchant_user_id", "total"))).alias("tenants")))
+    # In a struct, because collect_set leaves out a bare NULL.
+    hcs = (store_hcs.groupBy(F.col("merchantid").alias("comp_merchant_id"))
+           .agg(F.sort_array(F.collect_set(F.struct("store_hyper_category"))).alias("hyper_categories")))
+    copies = (store_retailers.groupBy(F.col("merchantid").alias("comp_merchant_id"))
+              .agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    alike = Window.partitionBy("tenants", "hyper_categories", "copies")
+    return (tenants.join(hcs, "comp_merchant_id").join(copies, "comp_merchant_id")
+            .withColumn("group_id", F.min("comp_merchant_id").over(alike)))
+
+
+def competition_statistics(facts: DataFrame, customers: DataFrame, segments: DataFrame, groups: DataFrame,
+                           stores: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The 'competition' statistics rows: competitors' domestic sales per day and customer attributes.
 
     Sales at a tenant's competitor stores are summed across stores; each sum
     is repeated once per distinct segment-label pair of the customer at those
     stores that day.  ``merchant_id`` carries the competitor count as text.
+
+    ``facts`` are card_txns rows of the range, ``groups`` come from
+    ``competitor_groups`` and ``stores`` is the store table, whose size bounds
+    theirs.  Facts are summed per group of stores first, and only these sums
+    are handed to each tenant; customer attributes join the sums, not the facts.
     """
-    cs = broadcast_checked(comp_stores, settings.broadcast_row_limit)
-    dom = market.where(F.col("country") == F.lit(settings.domestic_country))
-    sums = (dom.join(cs, dom["merchant_id"] == cs["comp_merchant_id"])
-            .groupBy("par_dt", "merchant_user_id", "total", *GROUP_COLUMNS)
-            .agg(F.sum("number_of_transactions").alias("number_of_transactions"),
-                 F.sum(F.col("amount").cast("decimal(38,2)")).alias("amount")))
-    mi = market_interests
-    labels = (mi.join(cs, mi["merchant_id"] == cs["comp_merchant_id"])
-              .select(F.col("merchant_user_id").alias("_l_t"), F.col("customer_id").alias("_l_c"),
-                      F.col("par_dt").alias("_l_dt"), "spending_profile", "channel_preference").distinct())
-    out = sums.join(labels, (sums["par_dt"] == labels["_l_dt"]) & (sums["merchant_user_id"] == labels["_l_t"])
-                    & (sums["customer_id"] == labels["_l_c"]), "left")
+    by_store = groups.select("comp_merchant_id", "group_id")
+    by_store = broadcast_bounded(by_store, stores.select("merchantid"), settings.broadcast_byte_limit)
+    domestic = F.coalesce(F.col("country") == F.lit(settings.domestic_country), F.lit(False))
+    spent = (facts.join(by_store, facts["merchant_id"] == by_store["comp_merchant_id"])
+             .groupBy("group_id", "par_dt", "customer_id", domestic.alias("domestic"), "ecommerce_ind",
+                      F.col("payment_type").alias("card_type"))
+             .agg(F.sum("number_of_transactions").alias("n"), F.sum("amount").alias("amount")))
+    shared = (groups.where(F.col("comp_merchant_id") == F.col("group_id"))
+              .select("group_id", "tenants", "hyper_categories", "copies"))
+    day = ["par_dt", "merchant_user_id", "total", "customer_id"]
+    # Placed by day, tenant and customer once: both sums below then find their rows together.
+    sales = (spent.join(shared, "group_id").withColumn("tenant", F.explode("tenants"))
+             .select("*", "tenant.*").repartition(*day[:2], "customer_id")
+             .groupBy(*day, "domestic", "ecommerce_ind", "card_type")
+             .agg(F.sum(F.col("n") * F.col("copies")).alias("n"), F.sum(F.col("amount") * F.col("copies")).alias("amount"),
+                  F.flatten(F.collect_set("hyper_categories")).alias("hyper_categories")))
+    # A visit abroad brings its labels but no sale.
+    sale = F.when(F.col("domestic"), F.struct("ecommerce_ind", "card_type", "n", "amount"))
+    days = (sales.groupBy(*day).agg(F.collect_list(sale).alias("sales"),
+                                    F.array_distinct(F.flatten(F.collect_list("hyper_categories"))).alias("visited"))
+            .where(F.size("sales") > 0))
+
+    # Rows that differ only in columns not reported here count several times over.
+    people = (customers.groupBy(F.col("customer_id").alias("_cust"), *CUSTOMER_COLUMNS)
+              .agg(F.count(F.lit(1)).cast("int").alias("rows"), F.first("interest_by_month").alias("interest_by_month")))
+    labels = (segments.groupBy(F.col("customer_id").alias("_seg_cust"))
+              .agg(F.collect_list(F.struct("par_ym", "hyper_category", "spending_profile", "channel_preference")).alias("labels")))
+    out = days.join(people, days["customer_id"] == people["_cust"], "left")
+    out = out.join(labels, out["customer_id"] == labels["_seg_cust"], "left")
+    month = month_key(F.col("par_dt"))
+    unlabelled = F.array(F.struct(F.lit(None).cast("string").alias("spending_profile"),
+                                  F.lit(None).cast("string").alias("channel_preference")))
+
+    def labels_at(store):
+        own = F.filter("labels", lambda s: (s["par_ym"] == month) & (s["hyper_category"] == store["store_hyper_category"]))
+        own = F.transform(own, lambda s: F.struct(s["spending_profile"].alias("spending_profile"),
+                                                  s["channel_preference"].alias("channel_preference")))
+        return F.when(F.size(own) > 0, own).otherwise(unlabelled)
+
+    pairs = F.array_distinct(F.flatten(F.transform("visited", labels_at)))
+    rows = F.coalesce(F.col("rows"), F.lit(1))
+    out = (out.withColumn("label", F.explode(pairs)).withColumn("sale", F.explode("sales"))
+           .select("*", "label.*", "sale.ecommerce_ind", "sale.card_type",
+                   (F.col("sale.n") * rows).alias("number_of_transactions"),
+                   (F.col("sale.amount") * rows).cast("decimal(38,2)").alias("amount")))
+    interests = or_default(F.element_at("interest_by_month", month), settings.no_interest_label)
     nulls = {c: F.lit(None).cast(t) for c, t in [
         ("promotion_id", "string"), ("activity", "string"), ("sms_ind", "boolean"), ("loyalty_ind", "boolean"),
         ("ibank_ind", "boolean"), ("rewarded_points", "bigint"), ("redeemed_points", "bigint"),
         ("rewarded_amount", "decimal(38,2)"), ("redeemed_amount", "decimal(38,2)")]}
-    out = (out.withColumn("statistics_type", F.lit("competition"))
-           .withColumn("merchant_id", F.col("total").cast("string"))
-           .withColumns(nulls))
+    out = out.withColumns({"statistics_type": F.lit("competition"), "merchant_id": F.col("total").cast("string"),
+                           "age_group": age_band(F.col("age")), "shopping_interests": interests, **nulls})
     return out.select(*STATISTICS_COLUMNS)

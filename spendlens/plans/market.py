@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import age_band, or_default
 from spendlens.functions.periods import month_key
-from spendlens.operators.joins import left_join_skipping_null_keys
+from spendlens.operators.joins import left_join_spreading_null_keys
 from spendlens.plans.profiles import DEMOGRAPHIC_COLUMNS
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 
@@ -51,7 +51,7 @@ def market_transactions(facts: DataFrame, customers: DataFrame, store_retailers:
     f = facts.select("merchant_id", "customer_id", "number_of_transactions", "amount", "mcc", "ecommerce_ind",
                      "country", F.col("payment_type").alias("card_type"), "par_dt")
     c = customers.withColumnRenamed("customer_id", "_cust")
-    joined = left_join_skipping_null_keys(f, c, F.col("customer_id") == F.col("_cust"), "customer_id")
+    joined = left_join_spreading_null_keys(f, c, {"customer_id": "_cust"}, "customer_id")
     joined = joined.join(store_retailers, joined["merchant_id"] == store_retailers["merchantid"], "left")
     interests = F.element_at(F.col("interest_by_month"), month_key(F.col("par_dt")))
     return (joined
@@ -72,13 +72,14 @@ def market_interests(facts: DataFrame, interests: DataFrame, store_hcs: DataFram
     """Distinct store-customer-day visits with each interest and the segment labels in the store's category."""
     visits = facts.select("merchant_id", "customer_id", "mcc", "par_dt").distinct()
     visits = visits.withColumn("par_ym", month_key(F.col("par_dt")))
-    own = interests.select("par_ym", "customer_id", F.col("shopping_interests").alias("_interest"))
-    seg = segments.select("par_ym", F.col("customer_id").alias("_seg_cust"),
+    own = interests.select(F.col("par_ym").alias("_own_ym"), F.col("customer_id").alias("_own_cust"),
+                           F.col("shopping_interests").alias("_interest"))
+    seg = segments.select(F.col("par_ym").alias("_seg_ym"), F.col("customer_id").alias("_seg_cust"),
                           F.col("hyper_category"), "spending_profile", "channel_preference")
-    out = (visits.join(own, ["par_ym", "customer_id"], "left")
+    out = (left_join_spreading_null_keys(visits, own, {"par_ym": "_own_ym", "customer_id": "_own_cust"}, "customer_id")
            .withColumn("shopping_interests", or_default(F.col("_interest"), settings.no_interest_label))
            .join(store_hcs, visits["merchant_id"] == store_hcs["merchantid"], "left").drop("merchantid"))
-    out = out.join(seg, (out["par_ym"] == seg["par_ym"]) & (out["customer_id"] == seg["_seg_cust"])
-                   & (out["store_hyper_category"] == seg["hyper_category"]), "left").drop(seg["par_ym"])
+    out = left_join_spreading_null_keys(out, seg, {"par_ym": "_seg_ym", "customer_id": "_seg_cust",
+                                                   "store_hyper_category": "hyper_category"}, "customer_id")
     out = out.join(store_retailers, out["merchant_id"] == store_retailers["merchantid"], "left")
     return out.select(*MARKET_INTEREST_COLUMNS).distinct()

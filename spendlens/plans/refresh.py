@@ -51,7 +51,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
             settings: Settings = DEFAULT_SETTINGS, only: set[str] | None = None) -> dict[str, str]:
     """Recompute and write the slices of ``start``..``end``, of all tables or ``only`` some; returns table name -> path."""
     from spendlens.jobs import activity_snapshot, contactable_customers
-    from spendlens.plans.competition import competition_statistics, market_position
+    from spendlens.plans.competition import market_position
     from spendlens.plans.lookups import category_hierarchy, filter_catalog, loyalty_store_flags
     from spendlens.plans.promotions import promotion_audience, promotion_converters, promotion_reach
     from spendlens.plans.tenants import tenant_statistics
@@ -95,8 +95,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, start: int | None, en
             tag = F.col("statistics_type")
             analytics = tenant_statistics(p.tenant_transactions(rng), p.tenant_interests(rng))
             put("statistics_raw", lambda: analytics, "par_dt", days, scope & (tag == "analytics"))
-            competition = competition_statistics(p.market(rng), p.market_interests(rng),
-                                                 p.competitor_stores(rng, year), settings)
+            competition = p.competition_statistics(rng, year)
             put("statistics_raw", lambda: competition, "par_dt", days, scope & (tag == "competition"))
             put("analytics_conversion_rate", lambda: promotion_converters(p.matches(rng)), "par_dt", days, scope)
         if snapshots:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import age_band, card_type, has_membership, or_default
 from spendlens.functions.periods import DayRange, date_key, iso_date_key, key_to_date, month_key
+from spendlens.operators.joins import left_join_spreading_null_keys
 from spendlens.settings import DEFAULT_SETTINGS, Settings
 
 STATISTICS_COLUMNS = ["par_dt", "merchant_user_id", "statistics_type", "customer_id", "merchant_id", "gender",
@@ -56,9 +57,10 @@ def with_promotions(facts: DataFrame, targets: DataFrame) -> DataFrame:
     with NULL promotion_id.
     """
     t = targets.select(F.col("promotion_id"), "promo_tenant", "customercode", "start_key", "end_key")
-    cond = ((facts["merchant_user_id"] == t["promo_tenant"]) & (facts["customer_id"] == t["customercode"])
-            & (facts["par_dt"] >= t["start_key"]) & (facts["par_dt"] <= t["end_key"]))
-    return facts.join(t, cond, "left").drop("promo_tenant", "customercode", "start_key", "end_key")
+    running = (facts["par_dt"] >= t["start_key"]) & (facts["par_dt"] <= t["end_key"])
+    return (left_join_spreading_null_keys(facts, t, {"merchant_user_id": "promo_tenant", "customer_id": "customercode"},
+                                          "customer_id", running)
+            .drop("promo_tenant", "customercode", "start_key", "end_key"))
 
 
 def promotion_matches(tenant_facts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -101,21 +103,19 @@ def tenant_transactions(promo_facts: DataFrame, customers: DataFrame, activity:
     f = promo_facts.select("merchant_user_id", "merchant_id", "customer_id", "number_of_transactions", "amount",
                            F.col("merchant_mcc").alias("mcc"), "ecommerce_ind",
                            F.col("payment_type").alias("card_type"), "promotion_id", "par_dt")
-    known = f.where(F.col("customer_id").isNotNull())
     c = customers.withColumnRenamed("customer_id", "_cust")
-    out = known.join(c, known["customer_id"] == c["_cust"], "left")
+    out = left_join_spreading_null_keys(f, c, {"customer_id": "_cust"}, "customer_id")
     act = activity.select(F.col("par_dt").alias("_a_dt"), F.col("merchant_user_id").alias("_a_tenant"),
                           F.col("customer_id").alias("_a_cust"), "activity")
-    out = out.join(act, (out["par_dt"] == act["_a_dt"]) & (out["merchant_user_id"] == act["_a_tenant"])
-                   & (out["customer_id"] == act["_a_cust"]), "left")
+    out = left_join_spreading_null_keys(
+        out, act, {"par_dt": "_a_dt", "merchant_user_id": "_a_tenant", "customer_id": "_a_cust"}, "customer_id")
     r = rewards.select(F.col("par_dt").alias("_r_dt"), F.col("merchant_id").alias("_r_store"),
                        F.col("customer_id").alias("_r_cust"), F.col("card_type").alias("_r_card"),
                        "rewarded_points", F.col("rewarded_amount").cast("decimal(15,2)").alias("rewarded_amount"),
                        "redeemed_points", F.col("redeemed_amount").cast("decimal(15,2)").alias("redeemed_amount"))
-    out = out.join(r, (out["par_dt"] == r["_r_dt"]) & (out["merchant_id"] == r["_r_store"])
-                   & (out["customer_id"] == r["_r_cust"]) & (out["card_type"] == r["_r_card"]), "left")
-    # Facts without a customer match nothing keyed by customer: they skip those shuffles.
-    out = out.unionByName(f.where(F.col("customer_id").isNull()), allowMissingColumns=True)
+    out = left_join_spreading_null_keys(
+        out, r, {"par_dt": "_r_dt", "merchant_id": "_r_store", "customer_id": "_r_cust", "card_type": "_r_card"},
+        "customer_id")
     interests = F.element_at(F.col("interest_by_month"), month_key(F.col("par_dt")))
     out = (out.withColumn("shopping_interests",
                           F.when(F.col("_cust").isNotNull(), F.coalesce(interests, F.lit(""))))
@@ -143,13 +143,14 @@ def tenant_interests(visits: DataFrame, targets: DataFrame, interests: DataFrame
     store_hyper_category) of domestic facts at tenants' domestic stores.
     """
     v = with_promotions(visits, targets).withColumn("par_ym", month_key(F.col("par_dt")))
-    own = interests.select("par_ym", "customer_id", F.col("shopping_interests").alias("_interest"))
-    v = (v.join(own, ["par_ym", "customer_id"], "left")
+    own = interests.select(F.col("par_ym").alias("_i_ym"), F.col("customer_id").alias("_i_cust"),
+                           F.col("shopping_interests").alias("_interest"))
+    v = (left_join_spreading_null_keys(v, own, {"par_ym": "_i_ym", "customer_id": "_i_cust"}, "customer_id")
          .withColumn("shopping_interests", or_default(F.col("_interest"), settings.no_interest_label)))
     seg = segments.select(F.col("par_ym").alias("_s_ym"), F.col("customer_id").alias("_s_cust"),
                           "hyper_category", "spending_profile", "channel_preference")
-    v = v.join(seg, (v["par_ym"] == seg["_s_ym"]) & (v["customer_id"] == seg["_s_cust"])
-               & (v["store_hyper_category"] == seg["hyper_category"]), "left")
+    v = left_join_spreading_null_keys(v, seg, {"par_ym": "_s_ym", "customer_id": "_s_cust",
+                                               "store_hyper_category": "hyper_category"}, "customer_id")
     return v.select("promotion_id", "merchant_user_id", "customer_id", "shopping_interests", "hyper_category",
                     "spending_profile", "channel_preference", "par_dt").distinct()
 
@@ -160,8 +161,8 @@ def tenant_statistics(tenant_txns: DataFrame, tenant_interests_df: DataFrame) ->
                                         F.col("customer_id").alias("_l_c"), "spending_profile",
                                         "channel_preference").distinct()
     t = tenant_txns
-    out = t.join(labels, (t["par_dt"] == labels["_l_dt"]) & (t["merchant_user_id"] == labels["_l_t"])
-                 & (t["customer_id"] == labels["_l_c"]), "left")
+    out = left_join_spreading_null_keys(t, labels, {"par_dt": "_l_dt", "merchant_user_id": "_l_t", "customer_id": "_l_c"},
+                                        "customer_id")
     out = (out.withColumn("statistics_type", F.lit("analytics"))
            .withColumn("amount", F.col("amount").cast("decimal(38,2)"))
            .withColumn("rewarded_amount", F.col("rewarded_amount").cast("decimal(38,2)"))

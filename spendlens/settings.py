@@ -69,6 +69,8 @@ class Settings:
     competitor_rank_band: int = 5
     # Largest lookup (rows) that a join may broadcast without a shuffle.
     broadcast_row_limit: int = 2_000_000
+    # Largest stored table (bytes) whose rows bound a lookup that is broadcast unseen.
+    broadcast_byte_limit: int = 64 << 20
 
 
 DEFAULT_SETTINGS = Settings()
