@@ -389,8 +389,7 @@ def tenant_daily_kpis(spark: SparkSession, root: str, start: int = RUN_START, en
     from spendlens.plans.reports import tenant_daily_kpis as kpis
     p = _pipe(spark, root, settings)
     rng = _range(start, end)
-    stores = p.small(p.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct(),
-                     "domestic_tenant_store_ids")
+    stores = p.small(p.domestic_tenant_store_ids(), "domestic_tenant_store_ids")
     dom = p.facts(rng).where(F.col("country") == F.lit(settings.domestic_country))
     facts = dom.join(stores, dom["merchant_id"] == stores["merchantid"])
     return kpis(facts, p.matches(rng))
@@ -449,6 +448,15 @@ def approx_spend_quantiles(spark: SparkSession, root: str, settings: Settings =
     return quantiles(volumes(t.card_txns, t.merchant_stores, t.mcc_categories, None, settings))
 
 
+def purchase_propensity(spark: SparkSession, root: str, day: int = RUN_START,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How likely each past customer of a tenant is to buy there in the month from ``day`` on."""
+    from spendlens.plans.propensity import purchase_propensity as propensity
+    p = _pipe(spark, root, settings)
+    stores = p.small(p.domestic_tenant_store_ids(), "domestic_tenant_store_ids")
+    return propensity(p.tables.card_txns, stores, day, settings)
+
+
 # Document and conversation tables ---------------------------------------------
 
 ASSISTANT_SYSTEM = "You are a helpful assistant."

@@ -233,6 +233,10 @@ class Pipeline:
         """
         return self.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id", "merchant_mcc")
 
+    def domestic_tenant_store_ids(self) -> DataFrame:
+        """Distinct (merchantid, merchant_user_id) of tenants' domestic stores."""
+        return self.tenant_store_rows(domestic=True).select("merchantid", "merchant_user_id").distinct()
+
     def targets(self) -> DataFrame:
         from spendlens.plans.tenants import promotion_targets
         t = self.tables

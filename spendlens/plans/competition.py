@@ -54,9 +54,8 @@ def market_position_matches(ranking: DataFrame, stores: DataFrame, retailers: Da
                .select("merchant_user_id", "retailer", F.col("merchant_mcc").alias("mcc"),
                        strip_prefix(F.col("merchant_name"), settings.alias_prefix).alias("resolved_name"))
                .distinct())
-    sizes = ranking.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (ranking.select("mcc", F.col("brand").alias("ranked_brand"), "top_rank").join(sizes, "mcc")
-              .withColumnRenamed("mcc", "_ranked_mcc"))
+    ranked = ranking.select(F.col("mcc").alias("_ranked_mcc"), F.col("brand").alias("ranked_brand"), "top_rank",
+                            F.count(F.lit(1)).over(Window.partitionBy("mcc")).alias("n"))
     cond = (F.col("mcc") == F.col("_ranked_mcc")) & (F.col("resolved_name") == F.col("ranked_brand"))
     m = tenants.join(ranked, cond, "left").drop("_ranked_mcc")
     k = settings.competitor_top_k
@@ -91,18 +90,12 @@ def competitor_selection(matches: DataFrame, ranking: DataFrame, overrides: Data
     owner = ["merchant_user_id", "mcc", "retailer", "place", "position_rank"]
     best = Window.partitionBy(*owner).orderBy(F.col("comp_rank").asc(), F.col("comp_retailer").asc())
     worst = Window.partitionBy(*owner).orderBy(F.col("comp_rank").desc(), F.col("comp_retailer").asc())
-    not_own = F.col("comp_retailer") != F.col("retailer")
-    top = (auto.where(F.col("place") == "top_10").join(cand, "mcc").where(not_own)
-           .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k))
-    last = (auto.where(F.col("place") == "last").join(cand, "mcc").where(not_own)
-            .withColumn("_r", F.row_number().over(worst)).where(F.col("_r") <= k))
-    others = auto.where(F.col("place") == "other")
-    near = (others.join(cand, (others["mcc"] == cand["mcc"])
-                        & (F.abs(cand["comp_rank"] - others["position_rank"]) <= band))
-            .where(not_own).select(others["merchant_user_id"], "comp_retailer"))
-    automatic = (top.select("merchant_user_id", "comp_retailer")
-                 .unionByName(last.select("merchant_user_id", "comp_retailer"))
-                 .unionByName(near.select("merchant_user_id", "comp_retailer")))
+    place = F.col("place")
+    chosen = (((place == "top_10") & (F.col("_best") <= k)) | ((place == "last") & (F.col("_worst") <= k))
+              | ((place == "other") & (F.abs(F.col("comp_rank") - F.col("position_rank")) <= band)))
+    automatic = (auto.join(cand, "mcc").where(F.col("comp_retailer") != F.col("retailer"))
+                 .withColumns({"_best": F.row_number().over(best), "_worst": F.row_number().over(worst)})
+                 .where(chosen).select("merchant_user_id", "comp_retailer"))
     explicit = (overrides.where(F.col("merchant_user_id").isNotNull())
                 .select("merchant_user_id", F.trim(F.col("brand")).alias("comp_retailer")))
     automatic = automatic.join(explicit.select("merchant_user_id").distinct(), "merchant_user_id", "left_anti")
