@@ -87,7 +87,10 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         after = F.substring(F.col("text"), span["end"] + 1, F.lit(reach))
         return F.struct(F.lit(kind).alias("kind"), span["value"].alias("value"), low.alias("low"), span["end"].alias("high"), before.alias("before"), after.alias("after"))
 
-    near = F.concat(*[F.transform(k, lambda span, k=k: surroundings(span, k)) for k in KINDS])
+    def all_surroundings(kind: str) -> Column:
+        return F.transform(kind, lambda span: surroundings(span, kind))
+
+    near = F.concat(*map(all_surroundings, KINDS))
     found = stored(spans.select("id", F.monotonically_increasing_id().alias("row"), *KINDS, near.alias("near")), "personal")
     around = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
     sides = F.explode(F.array(F.struct(F.col("low").alias("at"), F.col("before").alias("text")), F.struct(F.col("high").alias("at"), F.col("after").alias("text"))))

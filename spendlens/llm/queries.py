@@ -84,9 +84,11 @@ def document_disclosures(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts by kind, a checksum of their spans, and all spans."""
     found = disclosure.find_disclosures(table(spark, tables, "documents"))
 
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
     def spans(*kinds: str) -> Column:
-        named = [F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]
-        return F.array_join(F.concat(*named), ",")
+        return F.array_join(F.concat(*map(named, kinds)), ",")
 
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in disclosure.KINDS],

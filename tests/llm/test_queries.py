@@ -50,3 +50,13 @@ def test_near_duplicate_fingerprints(spark, docs):
     got = queries.near_duplicates_of_documents(spark, data_dir("odd")).collect()
     assert Counter(r.doc_id for r in got) == Counter(r.doc_id for r in docs)
     assert all(re.fullmatch("[0-9a-f]{16}", r.fingerprint) for r in got)
+
+
+def test_spans_of_personal_data_carry_their_kind(spark, tmp_path):
+    # Made-up address, host, card and phone numbers.
+    rows = [(1, "é a@b.cd from 10.0.0.1"), (2, "4012 8888 8888 1881, +44 20 7946 0958"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.document_disclosures(spark, str(tmp_path)).collect()}
+    want = {1: "email:2:8,ip:14:22", 2: "card:0:19,phone:21:37", 3: ""}
+    assert {i: r.spans for i, r in got.items()} == want
+    assert {i: r.base_sha256 for i, r in got.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in want.items()}
