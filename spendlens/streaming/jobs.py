@@ -41,6 +41,17 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
             .option("latestFirst", "false").parquet(path))
 
 
+def kept_while_merging(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``merge`` with its micro-batch kept until it ends: else every action repeats the batch's aggregation and state update."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def merge_by_key(updates: DataFrame, table_path: str, partition_col: str, keys: list[str],
                  finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Upsert ``updates`` (current values of changed keys) into the table's touched partitions.
@@ -90,7 +101,7 @@ def sector_volumes_stream(facts: DataFrame, stores: DataFrame, categories: DataF
         merge_by_key(rows, table_path, "par_ym", keys, _add_wallet)
 
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(**_trigger(available_now)).start())
+            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
 
 
 def store_daily_sales_stream(facts: DataFrame, table_path: str, detail_path: str, checkpoint: str,
@@ -118,7 +129,7 @@ def store_daily_sales_stream(facts: DataFrame, table_path: str, detail_path: str
         replace_slice(sales, table_path, "par_dt", days, F.lit(True))
 
     return (detail.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(**_trigger(available_now)).start())
+            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
 
 
 def loyalty_rollup_stream(lines: DataFrame, tenant_store_ids: DataFrame, table_path: str, checkpoint: str,
@@ -140,7 +151,7 @@ def loyalty_rollup_stream(lines: DataFrame, tenant_store_ids: DataFrame, table_p
         merge_by_key(batch, table_path, "par_dt", keys)
 
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(**_trigger(available_now)).start())
+            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
 
 
 def promotion_converters_stream(facts: DataFrame, tenant_store_rows: DataFrame, targets: DataFrame,
@@ -200,7 +211,7 @@ def conversation_replies_stream(turns: DataFrame, turns_path: str, replies_path:
         result = result.withColumn("bucket", _bucket(F.col("conv_id")))
         replace_slice(result, replies_path, "bucket", buckets, F.lit(True))
 
-    return (turns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(**_trigger(available_now)).start())
+    return (turns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
 
 
 REPLY_BUCKETS = 64
