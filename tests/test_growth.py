@@ -26,3 +26,14 @@ def test_a_micro_batch_is_kept_only_while_it_is_merged(spark):
     batch, seen = spark.range(3), []
     kept_while_merging(lambda b, i: seen.append((i, b.storageLevel.useMemory)))(batch, 7)
     assert seen == [(7, True)] and not batch.storageLevel.useMemory
+
+
+def test_a_stage_has_a_file_per_task_not_per_task_and_day(spark, tmp_path, monkeypatch):
+    files = []
+
+    def count_first(session, path):
+        files.append(len(session.read.parquet(path).inputFiles()))
+    monkeypatch.setattr(slices, "remove_own_path", count_first)
+    rows = spark.range(0, 400, 1, 4).select("id", (F.col("id") % 10).cast("int").alias("day"))
+    stored = slices.replace_slice(rows, str(tmp_path / "t"), "day", list(range(10)), F.lit(True), ["id"])
+    assert files == [4] and stored.count() == 400
