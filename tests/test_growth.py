@@ -37,3 +37,14 @@ def test_a_stage_has_a_file_per_task_not_per_task_and_day(spark, tmp_path, monke
     rows = spark.range(0, 400, 1, 4).select("id", (F.col("id") % 10).cast("int").alias("day"))
     stored = slices.replace_slice(rows, str(tmp_path / "t"), "day", list(range(10)), F.lit(True), ["id"])
     assert files == [4] and stored.count() == 400
+
+
+def test_prospects_are_not_shuffled_once_matched(spark, shuffled_joins):
+    sectors = spark.createDataFrame([("A", "food"), ("B", "food"), (None, "food"), ("C", "toys")], "merchant_user_id string, sector string")
+    interests = spark.createDataFrame([("1", "food"), ("2", "food"), (None, "food"), ("2", "toys"), ("3", "cars")], "customer_id string, shopping_interests string")
+    visited = spark.createDataFrame([("A", "1"), (None, "1"), ("C", "2"), ("A", None)], "merchant_user_id string, customer_id string")
+    got = prospects(sectors, interests, visited)
+    assert "hashpartitioning(merchant_user_id" not in _plan(got)
+    want = {("B", "1"), (None, "1"), ("A", "2"), ("B", "2"), (None, "2"), ("A", None), ("B", None), (None, None)}
+    rows = [(r.merchant_user_id, r.customer_id) for r in got.collect()]
+    assert set(rows) == want and len(rows) == len(want)
