@@ -48,3 +48,13 @@ def test_prospects_are_not_shuffled_once_matched(spark, shuffled_joins):
     want = {("B", "1"), (None, "1"), ("A", "2"), ("B", "2"), (None, "2"), ("A", None), ("B", None), (None, None)}
     rows = [(r.merchant_user_id, r.customer_id) for r in got.collect()]
     assert set(rows) == want and len(rows) == len(want)
+
+
+def test_overlap_reads_targets_once(spark, shuffled_joins):
+    promotions = spark.createDataFrame(
+        [("p1", "A", "2024-01-20", "2024-03-05"), ("p2", "A", "2024-02-01", "2024-04-01"), ("p3", "A", "2024-03-05", "2024-03-05"), ("p4", "A", "2024-05-01", "2024-05-02"), ("p5", "B", "2024-02-01", "2024-02-02")],
+        "promotion_id string, merchant_id string, startdate string, enddate string")
+    targets = spark.createDataFrame([("p1", "1"), ("p1", "1"), ("p2", "1"), ("p1", "2"), ("p2", "2"), ("p3", "2"), ("p4", "1"), ("p5", "1"), ("p1", None), ("p2", None)], "promotion_id string, customercode string")
+    got = promotion_overlap(promotions, targets)
+    assert _plan(got).count("customercode#") and "LeftSemi" not in _plan(got)
+    assert {tuple(r) for r in got.collect()} == {("A", "p1", "p2", 34, 2), ("A", "p1", "p3", 1, 1), ("A", "p2", "p3", 1, 1)} and got.count() == 3
