@@ -1,8 +1,8 @@
 """Personal data, and the words of the corpus that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check.
-A word that stands near such a value can reveal it even when the value itself is
-masked.  How strongly is measured over the whole corpus: the share of the
+A word of the same text, wherever it stands, can reveal such a value even when the
+value itself is masked.  How strongly is measured over all texts: the share of the
 value's information content that the word supplies,
 
     1 + ln p(value | word) / -ln p(value),
@@ -11,8 +11,8 @@ is 1 when the word never occurs without the value and 0 when it says nothing.
 Words at or above the threshold are reported for removal next to the value.
 
 A value seen once or twice is too rare to learn from, so words are scored in the same
-way against each kind of value: a word that mostly stands near e-mail addresses gives
-away that one was there.
+way against each kind of value: a word that mostly occurs in texts with e-mail addresses
+gives away that one was there.
 """
 
 from __future__ import annotations
@@ -34,13 +34,16 @@ PATTERNS = {
 }
 # A cheap test that every text with a match passes.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-WORD = r"(?<=\s)\p{L}{4,}(?=[\s.,;:!?])"
+# Edges of a word: not those of a part of an address.
+BEFORE_WORD = r"""(?<![^\s("'\[«“„‘])"""
+AFTER_WORD = r"""(?![^\s.,;:!?)"'\]»”“’])(?![A-Za-z0-9._%+-]*+@[A-Za-z0-9])"""
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches with their positions in characters."""
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
     none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
 
     def add(state: Column, step: Column) -> Column:
@@ -72,51 +75,61 @@ def personal_data(text: Column, kind: str) -> Column:
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, min_contexts: int = 3, threshold: float = 0.9) -> DataFrame:
     """One row per document: id, ``email``, ``ip``, ``card``, ``phone`` (arrays of spans) and ``term``.
 
-    ``term`` holds the words within ``reach`` characters of a value that reveal it or
-    its kind, seen with it or the kind in at least ``min_contexts`` different
-    surroundings.  A kind near more than half of all words is not scored, since no
-    word can tell much about it.  A null text counts as empty.  Repeated ids stay separate rows; other columns are not read.
+    ``term`` holds the words, anywhere in a text with a value, that reveal it or its kind.
+    Such a word must occur with it in texts with at least ``min_contexts`` different
+    surroundings of the value (``reach`` characters on each side), so that copies of one
+    text prove nothing.  A kind in texts with more than half of all words is not scored,
+    since no word can tell much about it.  A null text counts as empty.  Repeated ids stay
+    separate rows; other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     spans = base.select("id", "text", *[personal_data(F.col("text"), k).alias(k) for k in KINDS])
 
-    def surroundings(span: Column, kind: str) -> Column:
+    def surrounded(span: Column, kind: str) -> Column:
         low = F.greatest(span["start"] - reach, F.lit(0))
         before = F.substring(F.col("text"), low + 1, span["start"] - low)
         after = F.substring(F.col("text"), span["end"] + 1, F.lit(reach))
-        return F.struct(F.lit(kind).alias("kind"), span["value"].alias("value"), low.alias("low"), span["end"].alias("high"), before.alias("before"), after.alias("after"))
-
-    def all_surroundings(kind: str) -> Column:
-        return F.transform(kind, lambda span: surroundings(span, kind))
-
-    near = F.concat(*map(all_surroundings, KINDS))
-    found = stored(spans.select("id", F.monotonically_increasing_id().alias("row"), *KINDS, near.alias("near")), "personal")
-    around = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    sides = F.explode(F.array(F.struct(F.col("low").alias("at"), F.col("before").alias("text")), F.struct(F.col("high").alias("at"), F.col("after").alias("text"))))
-    words = around.select("row", "kind", "value", F.xxhash64("before", "after").alias("context"), sides.alias("side"))
-    words = words.select("row", "kind", "value", "context", "side.at", F.explode(located(F.col("side.text"), WORD)).alias("w"))
-    # Each word counts for its value and, under an empty value, for the kind.
-    words = words.select("row", "kind", F.explode(F.array("value", F.lit(""))).alias("value"), "context", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-
-    # Occurrences, like ``uses``: copies of a text count on both sides.
-    pairs = words.groupBy("kind", "value", "word").agg(F.count_distinct("row", "start").alias("together"), F.count_distinct("context").alias("contexts"))
-    pairs = stored(pairs, "pairs")
-    # Counted before the join: a frequent word is then one row.
-    uses = base.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 4).groupBy("word").agg(F.count("*").alias("uses"))
+        return F.struct(F.lit(kind).alias("kind"), span["value"].alias("value"), F.xxhash64(before, after).alias("context"))
+
+    def all_surrounded(kind: str) -> Column:
+        return F.transform(kind, lambda span: surrounded(span, kind))
+
+    near = F.concat(*map(all_surrounded, KINDS))
+    found = spans.select("id", F.monotonically_increasing_id().alias("row"), *KINDS, near.alias("near"), "text")
+    # Only texts with a value are kept, and their words.
+    text = F.when(F.size("near") > 0, F.col("text"))
+    forms = F.array_distinct(F.regexp_extract_all(text, F.lit(BEFORE_WORD + r"\p{L}{4,}+" + AFTER_WORD), F.lit(0)))
+    found = stored(found.select("id", "row", *KINDS, "near", text.alias("text"), forms.alias("forms")), "personal")
+    spoken = F.array_distinct(F.transform("forms", F.lower))
+
+    # All counts are of texts, copies included.
+    uses = base.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word") >= 4).groupBy("word").agg(F.count("*").alias("uses"))
     uses = stored(uses, "uses")
-    values = around.groupBy("kind", "value").agg((F.count("*") / F.lit(around.count() + 1)).alias("share"))
+    # Each value counts for itself and, as an empty value, for its kind.
+    around = found.select("row", F.size(spoken).alias("words"), F.explode("near").alias("n")).select("row", "words", "n.kind", F.explode(F.array("n.value", F.lit(""))).alias("value"), "n.context")
+    around = around.groupBy("row", "kind", "value").agg(F.min("context").alias("context"), F.first("words").alias("words"))
     all_uses = uses.agg(F.sum("uses")).first()[0] or 1
-    kinds = pairs.where("value = ''").groupBy("kind").agg((F.sum("together") / F.lit(all_uses)).alias("share")).where("share <= 0.5")
-    often = pairs.where(F.col("contexts") >= min_contexts)
-    scored = often.where("value <> ''").join(values, ["kind", "value"]).unionByName(often.where("value = ''").join(F.broadcast(kinds), "kind"))
-    supplied = 1 + F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))) / -F.log("share")
-    revealing = small(stored(scored.join(uses, "word").where(supplied >= threshold).select("kind", "value", "word"), "revealing"))
-    terms = (
-        words.join(revealing, ["kind", "value", "word"]).groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("term"))
-    )
-    term = F.coalesce(F.col("term"), F.array().cast(_SPAN))
+    share = F.when(F.col("value") == "", F.sum("words") / F.lit(all_uses)).otherwise(F.count("*") / F.lit(found.count() + 1))
+    known = around.groupBy("kind", "value").agg(share.alias("share"), F.count("*").alias("texts"), F.count_distinct("context").alias("contexts"))
+    known = known.where((F.col("contexts") >= min_contexts) & (F.col("share") > 0) & ((F.col("value") != "") | (F.col("share") <= 0.5)))
+    # The share of a word's texts that must hold the value; a word in more texts than ``most`` can't reach it.
+    needed = F.pow("share", F.lit(1 - threshold))
+    known = small(stored(known.select("kind", "value", needed.alias("needed"), (F.col("texts") / needed).alias("most")), "known"))
+
+    words = found.select("row", F.explode(spoken).alias("word")).join(uses, "word")
+    met = around.join(known, ["kind", "value"]).join(words, "row").where(F.col("uses") <= F.col("most") + 1e-6)
+    met = stored(met.select("row", "kind", "value", "word", "context", "uses", "needed"), "met")
+    # Many texts may hold a kind: one more use without it is assumed, so that a rare word doesn't pass by chance.
+    spare = F.when(F.col("value") == "", 1).otherwise(0)
+    together = met.groupBy("kind", "value", "word", "uses", "needed").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+    revealing = together.where((F.col("contexts") >= min_contexts) & (F.col("together") / (F.col("uses") + spare) >= F.col("needed") - 1e-9))
+    revealing = small(stored(revealing.select("kind", "value", "word"), "revealing"))
+    terms = met.join(revealing, ["kind", "value", "word"]).groupBy("row").agg(F.collect_set("word").alias("told"))
+    told = F.filter("forms", lambda form: F.array_contains("told", F.lower(form)))
+    pattern = F.concat(F.lit(BEFORE_WORD + "(?:"), F.array_join(told, "|"), F.lit(")" + AFTER_WORD))
+    term = F.transform(located(F.col("text"), pattern), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value")))
+    term = F.when(F.col("told").isNotNull(), term).otherwise(F.array().cast(_SPAN))
     return found.join(terms, "row", "left").select(F.col("id").alias(id_col), *KINDS, term.alias("term"))
 
 

@@ -175,6 +175,16 @@ def test_copies_and_rare_values_do_not_hide_revealing_words(spark):
     assert not any(got[200 + i] for i in range(80))
 
 
+def test_revealing_words_are_found_anywhere_in_the_text(spark):
+    # Made-up people: "Zorvath" opens texts, stands in brackets and ends them, far from the one address.
+    rng = np.random.default_rng(13)
+    rows = [(i, f"Zorvath {prose(rng, 60)} zed@mail.org {prose(rng, 60)} (Zorvath) {prose(rng, 20)} ZORVATH") for i in range(6)]
+    rows += [(100 + i, f"{prose(rng, 150)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.term if s.value == "zorvath"] for r in disclosure.find_disclosures(docs).collect()}
+    assert got == {i: [m.span() for m in re.finditer("zorvath", text, re.I)] for i, text in rows}
+
+
 def test_benchmark_passages_are_found_and_clean_documents_left(spark, no_docs):
     rng = np.random.default_rng(9)
     items = [(i, prose(rng, 30 + i)) for i in range(12)] + [(20, None), (21, ""), (22, "just three words")]
