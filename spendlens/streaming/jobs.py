@@ -5,9 +5,9 @@ past; no row is dropped as late.  Each job keeps its progress and state in a
 checkpoint folder, so a stopped job restarted on the same checkpoint neither
 loses nor double-counts rows:
 
-* aggregates are kept in Spark's state store (``outputMode("update")``) and
-  every micro-batch merges the changed keys into the output table's touched
-  partitions (``merge_by_key``); replaying a batch writes the same values;
+* sums live in the output table alone: every micro-batch is summed by key and
+  added to the touched partitions (``add_by_key``).  A partition notes the last
+  batch it holds (column ``last_batch``), so a replayed batch counts once;
 * converters are deduplicated in state and appended through the file sink,
   whose commit log makes the append exactly-once;
 * conversation replies are merged by conversation, asking the model only
@@ -16,6 +16,7 @@ loses nor double-counts rows:
 
 from __future__ import annotations
 
+import json
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.columns import card_type
 from spendlens.functions.periods import date_key, month_key
-from spendlens.operators.joins import null_safe_on
+from spendlens.operators.joins import broadcast_checked
 from spendlens.operators.slices import read_table, replace_slice
 from spendlens.plans.volumes import VOLUME_COLUMNS, store_categories
 from spendlens.settings import DEFAULT_SETTINGS, Settings
@@ -52,28 +53,46 @@ def kept_while_merging(merge: Callable[[DataFrame, int], None]) -> Callable[[Dat
     return run
 
 
-def merge_by_key(updates: DataFrame, table_path: str, partition_col: str, keys: list[str],
-                 finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Upsert ``updates`` (current values of changed keys) into the table's touched partitions.
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of this checkpoint folder; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
-    Keys compare NULL-safely.  ``finish`` may recompute columns that depend on
+
+def add_by_key(sums: DataFrame, table_path: str, partition_col: str, keys: list[str], batch: str,
+               finish: Callable[[DataFrame], DataFrame] | None = None) -> list:
+    """Add one micro-batch's ``sums`` by key to the table's touched partitions; returns these.
+
+    Columns beside the keys are summed in their own type, and keys compare NULL-safely.
+    ``batch`` names the micro-batch.  Partitions that hold it already, since a run stopped
+    before its end, are left as they are.  ``finish`` may recompute columns that depend on
     the whole partition (for example a customer's monthly total).
     """
-    spark = updates.sparkSession
-    touched = sorted(r[0] for r in updates.select(partition_col).distinct().collect())
-    if not touched:
-        return
-    old = read_table(spark, table_path)
-    merged = updates
-    if old is not None:
-        cols = [c for c in old.columns]
+    spark = sums.sparkSession
+    touched = sorted(r[0] for r in sums.select(partition_col).distinct().collect())
+    old, todo, merged = read_table(spark, table_path), touched, sums
+    if touched and old is not None:
         current = old.where(F.col(partition_col).isin(*touched))
-        upd = updates.select(*[c for c in cols if c in updates.columns])
-        kept = current.join(upd, null_safe_on(current, upd, keys), "left_anti")
-        merged = kept.select(*upd.columns).unionByName(upd)
-    if finish is not None:
-        merged = finish(merged)
-    replace_slice(merged, table_path, partition_col, touched, F.lit(True))
+        seen = {r[0]: r[1] for r in current.groupBy(partition_col).agg(F.max("last_batch")).collect()}
+        todo = [v for v in touched if seen.get(v) != batch]
+        if seen and todo:
+            both = current.select(*sums.columns).unionByName(sums).where(F.col(partition_col).isin(*todo))
+            merged = both.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.dtypes if c not in keys])
+    if todo:
+        merged = merged.where(F.col(partition_col).isin(*todo))
+        merged = merged if finish is None else finish(merged)
+        replace_slice(merged.withColumn("last_batch", F.lit(batch)), table_path, partition_col, todo, F.lit(True))
+    return touched
+
+
+def _adding(facts: DataFrame, sums: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, str], None],
+            checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that hands every micro-batch of ``facts``, summed by ``sums``, to ``merge`` with its name."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        name = f"{_checkpoint_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        kept_while_merging(lambda rows, _: merge(rows, name))(sums(batch), batch_id)
+
+    return (facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+            .trigger(**_trigger(available_now)).start())
 
 
 def _add_wallet(df: DataFrame) -> DataFrame:
@@ -85,41 +104,41 @@ def sector_volumes_stream(facts: DataFrame, stores: DataFrame, categories: DataF
                           checkpoint: str, settings: Settings = DEFAULT_SETTINGS,
                           available_now: bool = False) -> StreamingQuery:
     """Keep monthly customer sector volumes current as facts arrive (late months included)."""
-    cats = F.broadcast(store_categories(stores, categories))
+    cats = broadcast_checked(store_categories(stores, categories), settings.broadcast_row_limit)
     keyed = facts.join(cats, facts["merchant_id"] == cats["merchantid"], "left")
-    agg = (keyed.groupBy(F.col("customer_id"), month_key(F.col("par_dt")).alias("par_ym"),
-                         F.col("category").alias("sector"), F.col("hyper_category"),
-                         F.coalesce(F.col("country") == F.lit(settings.domestic_country),
-                                    F.lit(False)).alias("gr_ind"),
-                         F.col("ecommerce_ind"))
-           .agg(F.sum("amount").cast("decimal(15,2)").alias("monthly_amount"),
-                F.sum("number_of_transactions").cast("int").alias("frequency")))
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(F.col("customer_id"), month_key(F.col("par_dt")).alias("par_ym"),
+                              F.col("category").alias("sector"), F.col("hyper_category"),
+                              F.coalesce(F.col("country") == F.lit(settings.domestic_country),
+                                         F.lit(False)).alias("gr_ind"),
+                              F.col("ecommerce_ind"))
+                .agg(F.sum("amount").cast("decimal(15,2)").alias("monthly_amount"),
+                     F.sum("number_of_transactions").cast("int").alias("frequency")))
     keys = ["customer_id", "par_ym", "sector", "hyper_category", "gr_ind", "ecommerce_ind"]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("total_wallet", F.lit(None).cast("decimal(15,2)")).select(*VOLUME_COLUMNS)
-        merge_by_key(rows, table_path, "par_ym", keys, _add_wallet)
+    def merge(batch: DataFrame, name: str) -> None:
+        add_by_key(batch, table_path, "par_ym", keys, name, _add_wallet)
 
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
+    return _adding(keyed, sums, merge, checkpoint, available_now)
 
 
 def store_daily_sales_stream(facts: DataFrame, table_path: str, detail_path: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
-    """Maintain daily store sales; state is kept per store, day and customer so a busy store is
-    spread over many state keys, and distinct buyers are counted from that detail table."""
-    online = F.col("ecommerce_ind") == F.lit(True)
-    detail = (facts.groupBy("merchant_id", "par_dt", "customer_id")
-              .agg(F.sum("number_of_transactions").alias("transactions"), F.sum("amount").alias("amount"),
-                   F.sum(F.when(online, F.col("number_of_transactions"))).alias("online_transactions")))
+    """Maintain daily store sales; sums are kept per store, day and customer in a detail table,
+    from which distinct buyers are counted."""
+    def sums(batch: DataFrame) -> DataFrame:
+        online = F.col("ecommerce_ind") == F.lit(True)
+        return (batch.groupBy("merchant_id", "par_dt", "customer_id")
+                .agg(F.sum("number_of_transactions").alias("transactions"), F.sum("amount").alias("amount"),
+                     F.sum(F.when(online, F.col("number_of_transactions"))).alias("online_transactions")))
     keys = ["merchant_id", "par_dt", "customer_id"]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, name: str) -> None:
         spark = batch.sparkSession
-        days = sorted(r[0] for r in batch.select("par_dt").distinct().collect())
+        days = add_by_key(batch, detail_path, "par_dt", keys, name)
         if not days:
             return
-        merge_by_key(batch, detail_path, "par_dt", keys)
         d = spark.read.parquet(detail_path).where(F.col("par_dt").isin(*days))
         sales = (d.groupBy("merchant_id", "par_dt")
                  .agg(F.sum("transactions").alias("transactions"),
@@ -128,8 +147,7 @@ def store_daily_sales_stream(facts: DataFrame, table_path: str, detail_path: str
                       F.sum("online_transactions").alias("online_transactions")))
         replace_slice(sales, table_path, "par_dt", days, F.lit(True))
 
-    return (detail.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
+    return _adding(facts, sums, merge, checkpoint, available_now)
 
 
 def loyalty_rollup_stream(lines: DataFrame, tenant_store_ids: DataFrame, table_path: str, checkpoint: str,
@@ -137,21 +155,22 @@ def loyalty_rollup_stream(lines: DataFrame, tenant_store_ids: DataFrame, table_p
     """Maintain daily loyalty earn and burn per tenant store, customer and card type."""
     ids = F.broadcast(tenant_store_ids)
     at_tenants = lines.join(ids, lines["filler_2"] == ids["merchantid"], "left_semi")
-    agg = (at_tenants.groupBy(date_key(F.col("transactiondate")).alias("par_dt"),
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(date_key(F.col("transactiondate")).alias("par_dt"),
                               F.col("filler_2").alias("merchant_id"),
                               F.col("customerkey").cast("string").alias("customer_id"),
                               card_type(F.col("cardnumbermasked"), settings.card_prefixes).alias("card_type"))
-           .agg(F.sum("actualcollectedpoints").alias("rewarded_points"),
-                F.sum("amount").cast("decimal(25,2)").alias("rewarded_amount"),
-                F.sum("redeemedamount").cast("decimal(25,2)").alias("redeemed_amount"),
-                F.sum("redeempoints").alias("redeemed_points")))
+                .agg(F.sum("actualcollectedpoints").alias("rewarded_points"),
+                     F.sum("amount").cast("decimal(25,2)").alias("rewarded_amount"),
+                     F.sum("redeemedamount").cast("decimal(25,2)").alias("redeemed_amount"),
+                     F.sum("redeempoints").alias("redeemed_points")))
     keys = ["par_dt", "merchant_id", "customer_id", "card_type"]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table_path, "par_dt", keys)
+    def merge(batch: DataFrame, name: str) -> None:
+        add_by_key(batch, table_path, "par_dt", keys, name)
 
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(kept_while_merging(merge)).trigger(**_trigger(available_now)).start())
+    return _adding(at_tenants, sums, merge, checkpoint, available_now)
 
 
 def promotion_converters_stream(facts: DataFrame, tenant_store_rows: DataFrame, targets: DataFrame,
