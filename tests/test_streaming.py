@@ -37,3 +37,19 @@ def test_store_sales_need_no_state_beside_their_tables(spark, tmp_path):
     got = {r.par_dt: (r.transactions, r.amount, r.customers) for r in spark.read.parquet(table).collect()}
     assert got == {20240601: (6, Decimal("4.50"), 2), 20240602: (1, Decimal("1.50"), 0)}
     assert not (tmp_path / "checkpoint/state").exists()
+
+
+def test_sector_volumes_add_late_rows_without_state(spark, tmp_path):
+    # Made-up purchases; the second delivery adds to a month that the first one wrote.
+    stores = spark.createDataFrame([("s", "10"), ("t", "20")], "merchantid string, mcc string")
+    categories = spark.createDataFrame([("10", "BREAD", "Food"), ("20", "SHOES", "Wear")], "mcc string, category string, hyper_category string")
+    table, checkpoint = str(tmp_path / "volumes"), str(tmp_path / "checkpoint")
+    for i, facts in enumerate(([("s", "1", 2, 20240501), ("t", "1", 1, 20240601)], [("s", "1", 3, 20240502), ("t", "1", 1, 20240503)])):
+        rows = [(m, c, n, Decimal("1.50"), None, True, "GRC", None, day, None) for m, c, n, day in facts]
+        spark.createDataFrame(rows, CARD_TXNS_SCHEMA).write.parquet(str(tmp_path / f"in/{i}"))
+        stream = streams.file_stream(spark, str(tmp_path / "in/*"), CARD_TXNS_SCHEMA)
+        streams.sector_volumes_stream(stream, stores, categories, table, checkpoint, available_now=True).awaitTermination()
+    got = {(r.par_ym, r.sector): (r.monthly_amount, r.frequency, r.total_wallet) for r in spark.read.parquet(table).collect()}
+    assert got == {(202405, "BREAD"): (Decimal("3.00"), 5, Decimal("4.50")), (202405, "SHOES"): (Decimal("1.50"), 1, Decimal("4.50")),
+                   (202406, "SHOES"): (Decimal("1.50"), 1, Decimal("1.50"))}
+    assert not (tmp_path / "checkpoint/state").exists()
