@@ -59,13 +59,14 @@ def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def add_by_key(sums: DataFrame, table_path: str, partition_col: str, keys: list[str], batch: str,
-               finish: Callable[[DataFrame], DataFrame] | None = None) -> list:
+               finish: Callable[[DataFrame], DataFrame] | None = None, together: list[str] | None = None) -> list:
     """Add one micro-batch's ``sums`` by key to the table's touched partitions; returns these.
 
     Columns beside the keys are summed in their own type, and keys compare NULL-safely.
     ``batch`` names the micro-batch.  Partitions that hold it already, since a run stopped
     before its end, are left as they are.  ``finish`` may recompute columns that depend on
-    the whole partition (for example a customer's monthly total).
+    the whole partition (for example a customer's monthly total).  ``together`` are the keys that it
+    groups by: rows are then shuffled once, by these, for the sums and for ``finish``.
     """
     spark = sums.sparkSession
     touched = sorted(r[0] for r in sums.select(partition_col).distinct().collect())
@@ -76,6 +77,7 @@ def add_by_key(sums: DataFrame, table_path: str, partition_col: str, keys: list[
         todo = [v for v in touched if seen.get(v) != batch]
         if seen and todo:
             both = current.select(*sums.columns).unionByName(sums).where(F.col(partition_col).isin(*todo))
+            both = both.repartition(*together) if together else both
             merged = both.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.dtypes if c not in keys])
     if todo:
         merged = merged.where(F.col(partition_col).isin(*todo))
@@ -118,7 +120,7 @@ def sector_volumes_stream(facts: DataFrame, stores: DataFrame, categories: DataF
     keys = ["customer_id", "par_ym", "sector", "hyper_category", "gr_ind", "ecommerce_ind"]
 
     def merge(batch: DataFrame, name: str) -> None:
-        add_by_key(batch, table_path, "par_ym", keys, name, _add_wallet)
+        add_by_key(batch, table_path, "par_ym", keys, name, _add_wallet, ["par_ym", "customer_id"])
 
     return _adding(keyed, sums, merge, checkpoint, available_now)
 

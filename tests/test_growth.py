@@ -58,3 +58,8 @@ def test_overlap_reads_targets_once(spark, shuffled_joins):
     got = promotion_overlap(promotions, targets)
     assert _plan(got).count("customercode#") and "LeftSemi" not in _plan(got)
     assert {tuple(r) for r in got.collect()} == {("A", "p1", "p2", 34, 2), ("A", "p1", "p3", 1, 1), ("A", "p2", "p3", 1, 1)} and got.count() == 3
+
+
+def test_a_stored_slice_needs_no_sample_of_its_rows(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("day"))
+    assert "rangepartitioning" not in _plan(slices._clustered(rows, [], ["day"]))
