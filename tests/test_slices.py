@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_bag
-from spendlens.operators.slices import cluster_table, compact_slice, files_to_read, new_scratch_path, replace_slice
+from spendlens.operators.slices import cluster_table, compact_slice, file_bounds, files_to_read, new_scratch_path, replace_slice
 
 SCHEMA = "merchant_user_id string, customer_id string, activity string, par_dt int"
 
@@ -71,3 +71,15 @@ def test_a_filter_on_any_cluster_column_skips_most_files(spark):
         read = sum(f[1 + 2 * i] <= v <= f[2 + 2 * i] for f in files for v in values) / len(values)
         assert got[name].files == len(files) and abs(got[name].files_read - read) < 1e-9
         assert read <= 0.5 * len(files), name
+
+
+def test_files_of_a_clustered_table_stay_small(spark):
+    path = new_scratch_path(spark, "test-clustered")
+    df = spark.range(4000).select((F.col("id") % 61).cast("string").alias("a"), F.when(F.col("id") % 7 > 0, F.col("id") % 53).alias("b"))
+    cluster_table(df, path, ["a", "b"], files=2, rows_per_file=250)
+    table = spark.read.parquet(path)
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count("*").alias("rows"), F.min("a"), F.max("a"), F.min("b"), F.max("b")).collect()
+    assert len(per_file) >= 12 and max(r["rows"] for r in per_file) < 1000
+    got = file_bounds(table, ["a", "b"]).collect()
+    assert sorted(tuple(r) for r in got) == sorted((r[0], *r[2:]) for r in per_file)
